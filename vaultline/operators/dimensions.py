@@ -78,9 +78,13 @@ def scd2_merge(candidates: DataFrame, existing: DataFrame | None, business_key:
     order = ["effective_date", business_key]
     if existing is None:
         return append_with_keys(candidates, None, order, sk_col)
-    new = candidates.join(existing.select(business_key, "effective_date"), [business_key, "effective_date"], "left_anti")
+    derived = ("expiry_date", "is_current")
+    base_cols = [c for c in existing.columns if c not in derived]
+    fresh = candidates.select(*[c for c in base_cols if c != sk_col])
+    new = fresh.join(existing.select(business_key, "effective_date"), [business_key, "effective_date"], "left_anti")
     keyed = append_with_keys(new, existing, order, sk_col)
-    allrows = existing.unionByName(keyed.select(*existing.columns))
+    allrows = existing.select(*base_cols).unionByName(keyed.select(*base_cols))
     w = Window.partitionBy(business_key).orderBy("effective_date")
     return (allrows.withColumn("expiry_date", F.lead("effective_date").over(w))
-            .withColumn("is_current", F.col("expiry_date").isNull()))
+            .withColumn("is_current", F.col("expiry_date").isNull())
+            .select(*existing.columns))

@@ -57,13 +57,7 @@ def pit_taxpayer_series(spark: SparkSession, source_dir: str, snapshots: list |
 
 def bridge_taxpayer_owner(spark: SparkSession, source_dir: str, snapshot=DEFAULT_SNAPSHOT) -> DataFrame:
     """Taxpayer-owner pairs with the owner details in force at ``snapshot``."""
-    v = Vault(spark, source_dir)
-    br = biz.build_bridge(v.link("taxpayer_owner"), v.hub("taxpayer"), v.hub("owner"), v.sat("owner"),
-                          snapshot, "taxpayer_hk", "owner_hk",
-                          ["owner_name", "owner_type", "ownership_percentage"])
-    return br.select("link_hk", "snapshot_date", F.col("_left_bk").alias("tax_id"),
-                     F.col("_right_bk").cast(T.LongType()).alias("owner_id"),
-                     "owner_name", "owner_type", "ownership_percentage")
+    return bridge_frame(Vault(spark, source_dir), snapshot)
 
 
 def _linked_facts(v: Vault, snapshot) -> tuple[DataFrame, DataFrame]:
@@ -89,10 +83,7 @@ def compliance_scores(v: Vault, snapshot) -> DataFrame:
 def compliance_score(spark: SparkSession, source_dir: str, snapshot=DEFAULT_SNAPSHOT) -> DataFrame:
     """Per taxpayer at ``snapshot``: filing and payment on-time rates, penalty count and the
     score 0.5 x filing rate + 0.5 x payment rate (NULL when either rate is undefined)."""
-    v = Vault(spark, source_dir)
-    s = compliance_scores(v, snapshot)
-    return s.select(F.col("business_key").alias("tax_id"), ts(snapshot).alias("snapshot_date"),
-                    "filing_rate", "payment_rate", "penalty_count", "score")
+    return compliance_frame(Vault(spark, source_dir), snapshot)
 
 
 def score_report(v: Vault, snapshot) -> DataFrame:
@@ -121,7 +112,31 @@ def monthly_metrics_frame(v: Vault, snapshot) -> DataFrame:
 def monthly_metrics(spark: SparkSession, source_dir: str, snapshot=DEFAULT_SNAPSHOT) -> DataFrame:
     """Per taxpayer and declaration month at ``snapshot``: declared revenue, tax and amount due,
     payments received and coverage (paid as a percentage of due)."""
-    m = monthly_metrics_frame(Vault(spark, source_dir), snapshot)
+    return metrics_frame(Vault(spark, source_dir), snapshot)
+
+
+# Frames over an existing vault, used by the end-to-end loads.
+
+def build_pit_for(v: Vault, sat_name: str, snapshot, batch_id: int) -> DataFrame:
+    return biz.build_pit(v.sat(sat_name), snapshot, batch_id)
+
+
+def bridge_frame(v: Vault, snapshot) -> DataFrame:
+    br = biz.build_bridge(v.link("taxpayer_owner"), v.hub("taxpayer"), v.hub("owner"), v.sat("owner"),
+                          snapshot, "taxpayer_hk", "owner_hk", ["owner_name", "owner_type", "ownership_percentage"])
+    return br.select("link_hk", "snapshot_date", F.col("_left_bk").alias("tax_id"),
+                     F.col("_right_bk").cast(T.LongType()).alias("owner_id"),
+                     "owner_name", "owner_type", "ownership_percentage")
+
+
+def compliance_frame(v: Vault, snapshot) -> DataFrame:
+    return compliance_scores(v, snapshot).select(
+        F.col("business_key").alias("tax_id"), ts(snapshot).alias("snapshot_date"),
+        "filing_rate", "payment_rate", "penalty_count", "score")
+
+
+def metrics_frame(v: Vault, snapshot) -> DataFrame:
+    m = monthly_metrics_frame(v, snapshot)
     return m.select(F.col("business_key").alias("tax_id"), "declaration_year", "declaration_month",
                     ts(snapshot).alias("snapshot_date"), "declaration_count", "total_gross", "total_tax",
                     "total_due", "payment_count", "total_paid", "coverage_rate")
