@@ -1,3 +1,5 @@
-"""SQL restatements of the jobs for DuckDB, keyed by job name (filled in beside each job)."""
+"""SQL restatements of the jobs for DuckDB, keyed by job name (each module keeps its own beside its job)."""
 
-STATEMENTS: dict[str, str] = {}
+from vaultline.plans import raw_vault_sql
+
+STATEMENTS: dict[str, str] = {**raw_vault_sql.STATEMENTS}
