@@ -1,5 +1,5 @@
 """SQL restatements of the jobs for DuckDB, keyed by job name (each module keeps its own beside its job)."""
 
-from vaultline.plans import raw_vault_sql
+from vaultline.plans import load_log_sql, raw_vault_sql
 
-STATEMENTS: dict[str, str] = {**raw_vault_sql.STATEMENTS}
+STATEMENTS: dict[str, str] = {**raw_vault_sql.STATEMENTS, **load_log_sql.STATEMENTS}
