@@ -38,16 +38,15 @@ def assign_surrogate_keys(df: DataFrame, order_cols: list[str], sk_col: str,
             .drop("_pid", "_pos", "_off"))
 
 
-def max_key(df: DataFrame | None, sk_col: str) -> DataFrame:
-    """One-row frame holding the greatest existing key (0 when there is none)."""
-    if df is None:
-        from pyspark.sql import SparkSession
-        return SparkSession.getActiveSession().range(1).select(F.lit(0).alias("_max_sk"))
+def max_key(df: DataFrame, sk_col: str) -> DataFrame:
+    """One-row frame holding the greatest existing key (0 for an empty table)."""
     return df.agg(F.coalesce(F.max(sk_col), F.lit(0)).alias("_max_sk"))
 
 
 def append_with_keys(new_rows: DataFrame, existing: DataFrame | None, order_cols: list[str], sk_col: str) -> DataFrame:
     """Key new rows after the existing maximum, in ``order_cols`` order."""
+    if existing is None:
+        return assign_surrogate_keys(new_rows, order_cols, sk_col, start=0)
     top = max_key(existing, sk_col)
     with_top = new_rows.crossJoin(F.broadcast(top))
     return assign_surrogate_keys(with_top, order_cols, sk_col, start=F.col("_max_sk")).drop("_max_sk")

@@ -10,7 +10,9 @@ that depend on it.
 from __future__ import annotations
 
 import datetime as dt
+import threading
 import traceback
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from functools import reduce
 
@@ -32,6 +34,9 @@ from vaultline.sources.schemas import ETL_BATCH_LOG, ETL_ERROR_LOG, ETL_STEP_LOG
 from vaultline.sources.store import TableStore
 from vaultline.sources.tables import Sources
 
+# Steps submitted side by side once their inputs are written; each is a whole distributed job.
+STEP_PARALLELISM = 4
+
 
 @dataclass
 class Step:
@@ -160,31 +165,63 @@ class LoadResult:
 
 
 def run_steps(spark: SparkSession, store: TableStore, steps: list[Step], v: Vault, star: Star,
-              log: RunLog) -> tuple[list[str], list[str]]:
+              log: RunLog, parallel: int = STEP_PARALLELISM) -> tuple[list[str], list[str]]:
+    """Run the steps in dependency order; steps whose inputs are all written run side by side.
+
+    Independent steps (the hubs, the links, the satellites, the dimensions) are small jobs each, so
+    submitting them together keeps the executors busy instead of waiting on one step at a time.
+    A committed step is skipped (resume), and a failed step stops every step that depends on it.
+    """
     failed: list[str] = []
     blocked: list[str] = []
-    bad = set()
-    for step in steps:
-        start = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        if store.has(step.name):
-            _repoint(v, star, step.cache_key, store.read(step.name))
-            continue
-        if any(d in bad for d in step.deps):
-            bad.add(step.name)
-            blocked.append(step.name)
-            log.step(step.name, "Skipped", start, start, 0)
-            continue
+    bad: set[str] = set()
+    done: set[str] = set()
+    names = {s.name for s in steps}
+    lock = threading.Lock()
+
+    def now():
+        return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+
+    def run_one(step: Step) -> bool:
+        start = now()
         try:
             df = step.build()
             written = (store.replace_snapshot(step.name, df) if step.snapshot else store.write(step.name, df))
             _repoint(v, star, step.cache_key, written)
             rows = written.count()
-            log.step(step.name, "Success", start, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), rows)
+            with lock:
+                log.step(step.name, "Success", start, now(), rows)
+            return True
         except Exception as exc:  # a failed step is logged and stops its dependants
-            bad.add(step.name)
-            failed.append(step.name)
             msg = f"{type(exc).__name__}: {exc}\n{traceback.format_exc(limit=3)}"
-            log.step(step.name, "Failed", start, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), 0, msg)
+            with lock:
+                log.step(step.name, "Failed", start, now(), 0, msg)
+            return False
+
+    pending = list(steps)
+    while pending:
+        ready = [s for s in pending if all(d in done or d in bad or d not in names for d in s.deps)]
+        ready_names = {s.name for s in ready}
+        pending = [s for s in pending if s.name not in ready_names]
+        to_run = []
+        for step in ready:
+            if store.has(step.name):
+                _repoint(v, star, step.cache_key, store.read(step.name))
+                done.add(step.name)
+            elif any(d in bad for d in step.deps):
+                bad.add(step.name)
+                blocked.append(step.name)
+                log.step(step.name, "Skipped", now(), now(), 0)
+            else:
+                to_run.append(step)
+        with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+            outcomes = list(pool.map(run_one, to_run))
+        for step, ok in zip(to_run, outcomes):
+            if ok:
+                done.add(step.name)
+            else:
+                bad.add(step.name)
+                failed.append(step.name)
     return failed, blocked
 
 
