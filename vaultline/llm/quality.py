@@ -73,6 +73,15 @@ def _unit(rows: np.ndarray) -> np.ndarray:
     return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-9)
 
 
+def _leading_directions(rows: np.ndarray, dimensions: int, rounds: int = 6) -> np.ndarray:
+    """The leading right singular vectors, by subspace iteration: no matrix of bins by bins is ever held."""
+    start = np.random.default_rng(5).standard_normal((rows.shape[1], dimensions + 16)).astype(np.float32)
+    for _ in range(rounds):
+        start, _ = np.linalg.qr(rows.T @ (rows @ start))
+    _, _, turn = np.linalg.svd(rows @ start, full_matrices=False)
+    return np.ascontiguousarray((start @ turn.T)[:, :dimensions], np.float32)
+
+
 @dataclass(frozen=True)
 class QualityModel:
     """Weights of the bins, their projection, and the labelled vectors with the votes they cast."""
@@ -125,14 +134,12 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, text: str = "text", la
     if not rows.num_rows:
         return QualityModel(np.ones(BINS, np.float32), np.zeros((BINS, 1), np.float32),
                             np.zeros((0, 2), np.float32), np.zeros(0), neighbours, 0.5)
-    order = np.lexsort([np.array(rows.column("counts").to_pylist(), dtype=object), np.array(rows.column("key"))])
-    counts = np.frombuffer(b"".join(rows.column("counts").to_pylist()), np.uint16).reshape(-1, BINS + 1)[order]
-    votes = np.array(rows.column("label"), np.float64)[order]
-    counts = counts.astype(np.float32)
+    packed = rows.column("counts").combine_chunks()
+    counts = np.frombuffer(packed.buffers()[2], np.uint16, len(packed) * (BINS + 1)).reshape(-1, BINS + 1)
+    order = np.lexsort([counts.sum(1), np.array(rows.column("key"))])
+    votes, counts = np.array(rows.column("label"), np.float64)[order], counts[order].astype(np.float32)
     weights = np.log((1 + len(counts)) / (1 + (counts[:, :BINS] > 0).sum(0))).astype(np.float32) + 1
-    weighted = _unit(np.log1p(counts[:, :BINS]) * weights)
-    _, basis = np.linalg.eigh(weighted.T @ weighted)
-    projection = np.ascontiguousarray(basis[:, ::-1][:, :dimensions], np.float32)
+    projection = _leading_directions(_unit(np.log1p(counts[:, :BINS]) * weights), dimensions)
     model = QualityModel(weights, projection, np.zeros((0, dimensions + 1), np.float32), votes, neighbours,
                          float(votes.mean()))
     return replace(model, vectors=model.embed(counts))
