@@ -32,7 +32,7 @@ def percent(part: Column, whole: Column) -> Column:
 
 def round_half_up_1(c: Column) -> Column:
     """Round half away from zero to one decimal, as decimal(5,1)."""
-    return F.round(c.cast(T.DecimalType(20, 6)), 1).cast(T.DecimalType(5, 1))
+    return F.round(c, 1).cast(T.DecimalType(5, 1))
 
 
 # Compliance risk bands on a 0-100 score: at least 80 is low risk, at least 50 medium, else high.

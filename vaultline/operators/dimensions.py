@@ -70,21 +70,18 @@ def scd2_rows(sat: DataFrame, key_cols: list[str], tracked: list[str]) -> DataFr
 def scd2_merge(candidates: DataFrame, existing: DataFrame | None, business_key: str, sk_col: str) -> DataFrame:
     """Type 2 dimension state after a load.
 
-    ``candidates`` are the type 2 rows recomputed from the satellite. Rows already present (same
-    key and effective date) keep their surrogate key; new rows get the next numbers ordered by
-    (effective_date, business key); expiry dates and current flags of every key are then derived
-    from the row sequence, which closes the previous current row of a key that gained a version.
+    ``candidates`` are the type 2 rows recomputed from the satellite, all rows of each key among them. They
+    replace the key's stored rows, so late and corrected versions leave no stale row behind. Rows already
+    present (same key and effective date) keep their surrogate key; new ones get the next numbers ordered by
+    (effective_date, business key). Keys without candidates stay as they are.
     """
     order = ["effective_date", business_key]
     if existing is None:
         return append_with_keys(candidates, None, order, sk_col)
-    derived = ("expiry_date", "is_current")
-    base_cols = [c for c in existing.columns if c not in derived]
-    fresh = candidates.select(*[c for c in base_cols if c != sk_col])
-    new = fresh.join(existing.select(business_key, "effective_date"), [business_key, "effective_date"], "left_anti")
-    keyed = append_with_keys(new, existing, order, sk_col)
-    allrows = existing.select(*base_cols).unionByName(keyed.select(*base_cols))
-    w = Window.partitionBy(business_key).orderBy("effective_date")
-    return (allrows.withColumn("expiry_date", F.lead("effective_date").over(w))
-            .withColumn("is_current", F.col("expiry_date").isNull())
-            .select(*existing.columns))
+    known = existing.select(business_key, "effective_date", sk_col)
+    fresh = candidates.drop(sk_col)
+    same = [business_key, "effective_date"]
+    kept = fresh.join(known, same)
+    new = append_with_keys(fresh.join(known, same, "left_anti"), existing, order, sk_col)
+    untouched = existing.join(candidates.select(business_key).distinct(), business_key, "left_anti")
+    return reduce(DataFrame.unionByName, [x.select(*existing.columns) for x in (untouched, kept, new)])

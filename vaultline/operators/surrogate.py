@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vaultline.session import written_once
+
 _ROW_BITS = 33  # monotonically_increasing_id keeps the partition index above the lower 33 bits
 
 
@@ -25,9 +27,11 @@ def assign_surrogate_keys(df: DataFrame, order_cols: list[str], sk_col: str,
     """
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = (df.repartitionByRange(n, *order_cols).sortWithinPartitions(*order_cols)
-               .withColumn("_pid", F.spark_partition_id())
-               .withColumn("_pos", F.monotonically_increasing_id()))
+    # Range partitioning samples its cuts anew in every plan that contains it, so the counts and the numbering
+    # must read one stored copy.
+    ordered = written_once(df.repartitionByRange(n, *order_cols).sortWithinPartitions(*order_cols)
+                           .withColumn("_pid", F.spark_partition_id())
+                           .withColumn("_pos", F.monotonically_increasing_id()))
     counts = ordered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))

@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.errors import AnalysisException
+from pyspark.errors import PySparkException
 
 from vaultline.functions.columns import trimmed_upper
 from vaultline.operators.current import RECORD_KEYS, record_key_columns
@@ -284,8 +284,9 @@ def evaluate_rules(tables: dict[str, DataFrame], rules) -> DataFrame:
             df = tables[table]
             cond = F.expr(condition)
             agg = df.agg(F.count_if(~F.coalesce(cond, F.lit(False))).cast("bigint").alias("actual"))
-            agg.schema  # analyse now so an invalid condition is caught here
-        except (KeyError, AnalysisException):
+            # One number for each rule, counted on its own: a cast or division that fails stops no other rule.
+            agg = spark.createDataFrame([(agg.first()[0],)], "actual bigint")
+        except (KeyError, PySparkException):
             agg = spark.createDataFrame([(None,)], "actual bigint")
         rows.append(agg.select(F.lit(name).alias("rule_name"), F.lit(severity).alias("severity"),
                                F.lit(int(expected)).cast("bigint").alias("expected_violations"), "actual"))

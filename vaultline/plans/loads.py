@@ -63,7 +63,7 @@ class RunLog:
         self.steps.append((sid, self.batch_id, name, start, end, status, inserted, inserted, 0, 0, error, 0))
         if error:
             self.errors.append((self.batch_id * 1000 + len(self.errors) + 1, self.batch_id, sid, end, "High",
-                                name, error[:4000], None, False, None, None, None))
+                                name, error, None, False, None, None, None))
 
     def close(self, status: str, totals: int):
         spark = self.store.spark
@@ -193,7 +193,7 @@ def run_steps(spark: SparkSession, store: TableStore, steps: list[Step], v: Vaul
                 log.step(step.name, "Success", start, now(), rows)
             return True
         except Exception as exc:  # a failed step is logged and stops its dependants
-            msg = f"{type(exc).__name__}: {exc}\n{traceback.format_exc(limit=3)}"
+            msg = f"{type(exc).__name__}: {exc}\n{traceback.format_exc()}"
             with lock:
                 log.step(step.name, "Failed", start, now(), 0, msg)
             return False
@@ -301,7 +301,8 @@ def run_incremental_load(spark: SparkSession, source_dir: str, warehouse: str, h
     def record(name, start, df):
         log.step(name, "Success", start, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), df.count())
 
-    first = not store.has("state.hub.taxpayer")
+    # Written last, so a base load that failed half-way begins again over what it left.
+    first = not store.has("state.base")
     upto = {t: (ts(lows[t]) if first else None) for t in SOURCE_TABLES}
     # batch rows of each table: first run = rows up to the watermark, later runs = (low, high]
     batches = {}
@@ -314,7 +315,11 @@ def run_incremental_load(spark: SparkSession, source_dir: str, warehouse: str, h
     if not first:
         for t in SOURCE_TABLES:
             start = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-            written = store.append(f"staging.{t}", staging.stage_full(batches[t], t, load_ts))
+            # A rerun after a failure replaces the window that the failed run staged.
+            other = ~((F.col("updated_date") > ts(lows[t])) & (F.col("updated_date") <= ts(high)))
+            kept = store.read(f"staging.{t}").where(F.coalesce(other, F.lit(True)))
+            store.write(f"staging.{t}", kept.unionByName(staging.stage_full(batches[t], t, load_ts)))
+            written = batches[t]
             record(f"stage_incremental_extract.{t}", start, written)
     else:
         for t in SOURCE_TABLES:
@@ -424,6 +429,8 @@ def run_incremental_load(spark: SparkSession, source_dir: str, warehouse: str, h
     if new_high is not None:
         wm = watermarks.advance_marks(wm, [(process_name, t, str(new_high)) for t in sorted(ok_tables)], load_ts)
     store.write("state.watermarks", wm)
+    if first:
+        store.write("state.base", spark.range(1).select(F.lit(load_ts).alias("loaded")))
     log.close("Success", sum(s[6] or 0 for s in log.steps))
     ledger = _incremental_ledger(store, log.batch_id)
     return LoadResult(ledger, log.batch_id, "Success", [], [])
@@ -451,9 +458,9 @@ def incremental_load_run(spark: SparkSession, source_dir: str, high="2024-07-01
     """
     wh = warehouse or run_dir(spark, "incremental_load", source_dir, high, load_ts, snapshot)
     store = TableStore(spark, wh)
-    if not store.has("state.hub.taxpayer"):
+    if not store.has("state.base"):
         run_incremental_load(spark, source_dir, wh, high, load_ts, snapshot)
-    if not store.has("state.applied"):
+    if not store.has("state.applied") or store.read("state.applied").where(F.col("high") == ts(high)).isEmpty():
         run_incremental_load(spark, source_dir, wh, high, load_ts, snapshot)
-        store.write("state.applied", spark.range(1).select(ts(high).alias("high")))
+        store.append("state.applied", spark.range(1).select(ts(high).alias("high")))
     return _incremental_ledger(store, _next_batch_id(store) - 1)

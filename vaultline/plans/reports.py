@@ -91,7 +91,11 @@ def revenue_trends_raw_frame(v: Vault, star: Star) -> DataFrame:
     decl = v.current_sat("declaration").select(F.col("hk").alias("declaration_hk"), "declaration_year",
                                                "declaration_month", "gross_revenue", "tax_amount")
     owner = star.declaration_taxpayer()
+    # A payment counts once, for the declaration that its newest row names.
+    newest = star.payment_references().where("declaration_id is not null").select(
+        "payment_hk", hash_key("declaration_id").alias("declaration_hk"))
     pays = (v.link("declaration_payment").select("declaration_hk", "payment_hk")
+            .join(newest, ["payment_hk", "declaration_hk"])
             .join(v.current_sat("payment").select(F.col("hk").alias("payment_hk"), "payment_amount"), "payment_hk")
             .groupBy("declaration_hk").agg(F.sum("payment_amount").alias("_paid")))
     f = decl.join(owner, "declaration_hk", "inner").join(pays, "declaration_hk", "left")

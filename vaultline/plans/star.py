@@ -13,7 +13,6 @@ from pyspark.sql import types as T
 from vaultline.functions.columns import trimmed_upper, ts
 from vaultline.functions.hashing import canon, hash_key
 from vaultline.operators import dimensions as dims
-from vaultline.operators.current import newest_per_key
 from vaultline.plans import business_vault as bv
 from vaultline.plans.model import DEFAULT_BATCH_ID, DEFAULT_SNAPSHOT, Vault
 
@@ -112,6 +111,19 @@ class Star:
                     .agg(F.max_by("taxpayer_hk", F.struct("_seen", "taxpayer_hk")).alias("taxpayer_hk")))
         return self._memo("map:declaration_taxpayer", build)
 
+    def payment_references(self) -> DataFrame:
+        """Per payment, what its newest source row refers to, and the declaration it was linked to last."""
+        def build():
+            seen = F.struct("updated_date", "landed_at", "declaration_id", "annual_declaration_id")
+            linked = F.col("declaration_id").isNotNull()
+            rows = (self.v.table("tax_payment").where(canon("payment_id").isNotNull()).groupBy("payment_id")
+                    .agg(F.max(seen).alias("_new"), F.max(F.when(linked, seen)).alias("_linked")))
+            return rows.select(
+                hash_key("payment_id").alias("payment_hk"), "payment_id", F.col("_new.declaration_id").alias("declaration_id"),
+                F.col("_new.annual_declaration_id").alias("annual_declaration_id"),
+                F.col("_linked.declaration_id").alias("_did")).withColumn("declaration_hk", hash_key("_did")).drop("_did")
+        return self._memo("map:payment_references", build)
+
     # -- facts --------------------------------------------------------------------------------------
     def fact_monthly_declaration(self, snapshot) -> DataFrame:
         v = self.v
@@ -137,13 +149,7 @@ class Star:
     def fact_payment(self, snapshot) -> DataFrame:
         v = self.v
         cur = v.current_sat("payment").withColumnRenamed("hk", "payment_hk")
-        newest = newest_per_key(
-            v.table("tax_payment").select("payment_id", "declaration_id", "annual_declaration_id",
-                                          "updated_date", "landed_at")
-            .where(canon("payment_id").isNotNull()), [F.col("payment_id").alias("_k")])
-        refs = newest.select(hash_key("payment_id").alias("payment_hk"), "payment_id", "declaration_id",
-                             "annual_declaration_id", hash_key("declaration_id").alias("declaration_hk"))
-        f = (cur.join(refs, "payment_hk", "inner")
+        f = (cur.join(self.payment_references(), "payment_hk", "inner")
              .join(self.declaration_taxpayer(), "declaration_hk", "left")
              .join(self.current_taxpayer_member(), "taxpayer_hk", "left"))
         pm = self.dim_payment_method().withColumnRenamed("payment_method", "_pm")

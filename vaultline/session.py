@@ -5,7 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job expects: UTC wall clock for timestamps, adaptive execution so joins switch to
 # broadcast only when the measured shuffle size is small, and skewed partitions are split at run time.
@@ -67,6 +67,12 @@ def shared_dir(spark: SparkSession) -> str:
     return current.rstrip("/")
 
 
+def written_once(rows: DataFrame) -> DataFrame:
+    """The rows stored in the shared checkpoint folder, for steps that must all see the same copy."""
+    shared_dir(rows.sparkSession)
+    return rows.checkpoint()
+
+
 def run_dir(spark: SparkSession, job: str, *params) -> str:
     """A stable folder for one job and parameter set, so a rerun finds what an earlier run wrote."""
     digest = hashlib.sha256(repr((job,) + tuple(str(p) for p in params)).encode()).hexdigest()[:16]
