@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vaultline.llm.running import settled, shared_if_few
+
 KINDS = ("email", "ip", "card", "phone", "term")
 _LOCAL = r"[A-Za-z0-9._%+-]"
 _PART = r"0*+(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])"
@@ -105,8 +107,9 @@ def revealing_terms(docs: DataFrame, text: str = "text", spans: str = "spans", r
                 .groupBy("term", "entity", "place").agg(F.count("*").alias("n"))
                 .groupBy("term", "entity").agg(F.sum("n").alias("n"), F.count("*").alias("places"))
                 .where(F.col("places") >= support).groupBy("term").agg(F.max("n").alias("near")))
+    together = shared_if_few(settled(together))
     everywhere = (docs.select(F.explode(F.regexp_extract_all(F.lower(body), F.lit(_WORD), F.lit(0))).alias("term"))
-                  .join(together.select("term"), "term", "left_semi").groupBy("term").agg(F.count("*").alias("total")))
+                  .join(together.select("term"), "term").groupBy("term").agg(F.count("*").alias("total")))
     return (together.join(everywhere, "term")
             .select("term", (-F.log2(F.least(F.lit(1.0), F.col("near") / F.col("total")))).alias("bits"))
             .where(F.col("bits") <= generalise_bits).withColumn("removed", F.col("bits") <= remove_bits))
@@ -119,13 +122,14 @@ def find_personal_data(docs: DataFrame, key: str = "doc_id", text: str = "text",
     and text have the same spans. A null text has none.
     """
     base = docs.withColumn("spans", pattern_spans(F.col(text)))
-    terms = revealing_terms(base, text, **thresholds)
+    terms = shared_if_few(settled(revealing_terms(base, text, **thresholds)))
     body = F.coalesce(F.col(text), F.lit(""))
     mine = (F.coalesce(F.col(key).cast("string"), F.lit("")), F.xxhash64(F.col(text)))
     holders = (docs.select(mine[0].alias("_key"), mine[1].alias("_text"),
                            F.explode(F.array_distinct(F.regexp_extract_all(F.lower(body), F.lit(_WORD), F.lit(0)))).alias("term"))
                .join(terms, "term").groupBy("_key", "_text")
                .agg(F.collect_set("term").alias("_terms"), F.collect_set(F.when(F.col("removed"), F.col("term"))).alias("_gone")))
+    holders = shared_if_few(settled(holders))
     pattern = F.concat(F.lit(r"(?iu)(?<!\p{L})(?:"), F.array_join("_terms", "|"), F.lit(r")(?!\p{L})"))
     extra = F.transform(_located(body, pattern, KINDS.index("term")), lambda s: F.struct(
         s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"),

@@ -16,6 +16,11 @@ def settled(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def shared_if_few(rows: DataFrame, most: int = 50_000) -> DataFrame:
+    """Stored rows, marked to be sent to every task of a join if there are at most ``most`` of them."""
+    return F.broadcast(rows) if rows.count() <= most else rows
+
+
 def totals_before(rows: DataFrame, group: str, key: str, values: dict[str, str], seed: int = 1,
                   rows_per_range: int = 20_000) -> DataFrame:
     """Adds the total of each value column over the rows of the same group that come earlier.
