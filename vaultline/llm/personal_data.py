@@ -14,7 +14,7 @@ from vaultline.llm.running import settled, shared_if_few
 
 KINDS = ("email", "ip", "card", "phone", "term")
 _LOCAL = r"[A-Za-z0-9._%+-]"
-_PART = r"0*+(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])"
+_PART = r"0*+(?:[0-9]{0,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])"
 #: Patterns with the condition under which a text can match at all. Possessive quantifiers and the looks at the
 #: character before keep the search linear in texts of any length, without a change of what matches: an address begins
 #: where its run of characters or the search begins, a number only where its digits do.

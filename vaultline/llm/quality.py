@@ -137,12 +137,17 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, text: str = "text", la
     packed = rows.column("counts").combine_chunks()
     counts = np.frombuffer(packed.buffers()[2], np.uint16, len(packed) * (BINS + 1)).reshape(-1, BINS + 1)
     order = np.lexsort([counts.sum(1), np.array(rows.column("key"))])
-    votes, counts = np.array(rows.column("label"), np.float64)[order], counts[order].astype(np.float32)
+    votes, counts = np.array(rows.column("label"), np.float64)[order], counts[order]
     weights = np.log((1 + len(counts)) / (1 + (counts[:, :BINS] > 0).sum(0))).astype(np.float32) + 1
-    projection = _leading_directions(_unit(np.log1p(counts[:, :BINS]) * weights), dimensions)
+    weighted = np.log1p(counts[:, :BINS], dtype=np.float32)  # in place from here on, for the driver's memory
+    weighted *= weights
+    weighted /= np.maximum(np.linalg.norm(weighted, axis=1, keepdims=True), 1e-9)
+    projection = _leading_directions(weighted, dimensions)
+    del weighted
     model = QualityModel(weights, projection, np.zeros((0, dimensions + 1), np.float32), votes, neighbours,
                          float(votes.mean()))
-    return replace(model, vectors=model.embed(counts))
+    return replace(model, vectors=np.concatenate([
+        model.embed(counts[i:i + 256].astype(np.float32)) for i in range(0, len(counts), 256)]))
 
 
 def quality_score(text: Column, model: QualityModel) -> Column:
