@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vaultline.llm.running import settled, shared_if_few
 from vaultline.llm.tables import sample_by_class
 from vaultline.llm.text_bytes import CHUNK, byte_view
 
@@ -121,7 +122,8 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, text: str = "text", la
     """
     one = (labels.where(F.col(label).isNotNull()).groupBy(F.col(key).alias("key"))
            .agg((F.avg(label) >= 0.5).cast("int").alias("label")))
-    sample = sample_by_class(one, "label", "key", per_class)
+    # The few chosen keys travel to the texts, which stay where they are.
+    sample = shared_if_few(settled(sample_by_class(one, "label", "key", per_class)))
 
     @F.arrow_udf("binary")
     def features(column: pa.Array) -> pa.Array:
