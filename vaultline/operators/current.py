@@ -1,7 +1,7 @@
 """Current source rows: per record key, the newest landed version.
 
 The newest row per key is the one with the greatest ``updated_date`` (NULL sorts lowest), then the
-greatest ``landed_at``, then the greatest row as a whole. It is computed as a grouped ``max_by`` over a struct, which aggregates
+greatest ``landed_at``, then the greatest row as a whole. It is computed as a grouped ``max`` of a struct, which aggregates
 partially on the map side, so a key with millions of versions never gathers into one task.
 """
 
@@ -36,10 +36,11 @@ def newest_per_key(df: DataFrame, keys: list[Column], order: tuple[str, ...] = (
     cols = df.columns
     row = F.struct(*[F.col(c) for c in cols])
     # the whole row breaks ties on the order columns, so the same input always gives the same row
-    keyed = df.select(*keys, row.alias("_row"), F.struct(*[F.col(c) for c in order], row).alias("_ord"))
-    key_names = [k for k in keyed.columns if k not in ("_row", "_ord")]
-    newest = keyed.groupBy(*key_names).agg(F.max_by("_row", "_ord").alias("_row"))
-    return newest.select(*[F.col(f"_row.{c}").alias(c) for c in cols])
+    keyed = df.select(*keys, F.struct(*[F.col(c).alias(f"_o{i}") for i, c in enumerate(order)],
+                                      row.alias("_row")).alias("_ord"))
+    key_names = [k for k in keyed.columns if k != "_ord"]
+    newest = keyed.groupBy(*key_names).agg(F.max("_ord").alias("_ord"))
+    return newest.select(*[F.col(f"_ord._row.{c}").alias(c) for c in cols])
 
 
 def current_rows(df: DataFrame, table: str) -> DataFrame:

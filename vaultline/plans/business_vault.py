@@ -10,6 +10,7 @@ from vaultline.functions.columns import risk_band, round_half_up_1, ts
 from vaultline.operators import business as biz
 from vaultline.operators.satellites import in_force_at
 from vaultline.plans.model import DEFAULT_BATCH_ID, DEFAULT_SNAPSHOT, Vault
+from vaultline.session import run_dir
 
 
 def _pit(spark, source_dir, sat_name, snapshot, batch_id):
@@ -55,6 +56,29 @@ def pit_taxpayer_series(spark: SparkSession, source_dir: str, snapshots: list |
     return biz.build_pit_series(Vault(spark, source_dir).sat("taxpayer"), snapshots or month_ends())
 
 
+def month_starts(first: str = "2020-02", last: str = "2024-07") -> list[str]:
+    """Midnight on the first day of every month from ``first`` to ``last``."""
+    months = range(int(first[:4]) * 12 + int(first[5:]) - 1, int(last[:4]) * 12 + int(last[5:]))
+    return [f"{m // 12}-{m % 12 + 1:02d}-01 00:00:00" for m in months]
+
+
+def pit_declaration_series(spark: SparkSession, source_dir: str, snapshots: list | None = None,
+                           table: str | None = None) -> DataFrame:
+    """Monthly declaration PIT rows for a series of snapshots (default: every month's first day).
+
+    The rows are written to the folder ``table``, one partition a snapshot, and replace those of the same
+    snapshots only. By default that is a folder of this job in the shared folder.
+    """
+    chosen = snapshots or month_starts()
+    table = table or f"{run_dir(spark, 'pit_declaration_series', source_dir)}/pit"
+    rows = biz.build_pit_series(Vault(spark, source_dir).sat("declaration"), chosen)
+    (rows.hint("rebalance", "snapshot_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("snapshot_date").parquet(table))
+    stored = spark.read.schema("hk string, sat_load_date timestamp, snapshot_date timestamp").parquet(table)
+    return stored.where(F.col("snapshot_date").isin([ts(s) for s in chosen])).select(
+        "hk", "snapshot_date", "sat_load_date")
+
+
 def bridge_taxpayer_owner(spark: SparkSession, source_dir: str, snapshot=DEFAULT_SNAPSHOT) -> DataFrame:
     """Taxpayer-owner pairs with the owner details in force at ``snapshot``."""
     return bridge_frame(Vault(spark, source_dir), snapshot)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from vaultline.plans.model import DEFAULT_LOAD_TS
 from vaultline.sources import staging, watermarks
 from vaultline.sources.schemas import SOURCE_TABLES
+from vaultline.sources.store import TableStore
 from vaultline.sources.tables import Sources
 
 DEFAULT_HIGH = "2024-07-01 00:00:00"
@@ -50,6 +51,16 @@ def advance_watermarks(spark: SparkSession, source_dir: str, updates=DEFAULT_UPD
     return watermarks.advance_marks(Sources(spark, source_dir).etl_watermark, list(updates), load_ts)
 
 
+def initialise_watermarks(spark: SparkSession, source_dir: str, process_name: str = "weekly_incremental",
+                          tables=SOURCE_TABLES, load_ts=DEFAULT_LOAD_TS, warehouse: str | None = None) -> DataFrame:
+    """Watermark table after registering a new load process, whose increments start at ``load_ts``.
+
+    With a ``warehouse`` the new state is also stored there, as one complete version.
+    """
+    state = watermarks.register_marks(Sources(spark, source_dir).etl_watermark, tables, process_name, load_ts)
+    return TableStore(spark, warehouse).write("state.watermarks", state) if warehouse else state
+
+
 def source_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Row count, distinct keys and latest change and landing times of each source table."""
     s = Sources(spark, source_dir)

@@ -177,6 +177,39 @@ def latest_batch_listing(spark: SparkSession, source_dir: str, process_name: str
     return steps.unionByName(errors).orderBy("at", "kind", "ref_id")
 
 
+def step_recovery_frame(batches: DataFrame, steps: DataFrame) -> DataFrame:
+    """Per failed step row, the next success of the same step in the same process, and the failures until then.
+
+    Rows without a logged batch, a step name or a start time have no recovery and no further failures.
+    """
+    process = batches.groupBy("batch_id").agg(F.min("process_name").alias("process_name"))
+    rows = steps.join(process, "batch_id", "left").withColumn("_t", F.unix_micros("step_start_time"))
+    known = F.col("process_name").isNotNull() & F.col("step_name").isNotNull() & F.col("_t").isNotNull()
+    failed = F.col("step_status") == "Failed"
+    # Newest first, so that what comes later is a growing frame that each row extends.
+    order = Window.partitionBy("process_name", "step_name").orderBy(F.col("_t").desc())
+    since = order.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    later = order.rangeBetween(Window.unboundedPreceding, -1)
+    success = F.when(F.col("step_status") == "Success",
+                     F.struct("_t", "step_log_id", "batch_id", "step_start_time", "_failures_since"))
+    found = (rows.withColumn("_failures_since", F.count_if(failed).over(since))
+             .withColumn("_failures_later", F.count_if(failed).over(later))
+             .withColumn("_next", F.min(success).over(later)).where(failed)
+             .withColumn("_next", F.when(known, F.col("_next"))))
+    further = F.when(known, F.col("_failures_later") - F.coalesce(F.col("_next._failures_since"), F.lit(0))).otherwise(0)
+    return found.select(
+        "step_log_id", "batch_id", "process_name", "step_name", F.col("step_start_time").alias("failed_at"),
+        F.col("_next.batch_id").alias("recovered_batch_id"), F.col("_next.step_start_time").alias("recovered_at"),
+        F.floor((F.col("_next._t") - F.col("_t")) / 1_000_000).cast("bigint").alias("outage_seconds"),
+        further.cast("bigint").alias("further_failures"))
+
+
+def failed_step_recovery(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For every failed load step, when it next succeeded and how long its table stayed behind."""
+    s = Sources(spark, source_dir)
+    return step_recovery_frame(s.etl_batch_log, s.etl_step_log)
+
+
 def load_verdict_frame(batches: DataFrame, steps: DataFrame, errors: DataFrame, batch_id: int,
                        empty_tables: int) -> DataFrame:
     spark = batches.sparkSession

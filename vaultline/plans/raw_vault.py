@@ -7,16 +7,16 @@ so a rerun over the same sources returns nothing new.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vaultline.operators import hubs as hub_ops
 from vaultline.operators import links as link_ops
 from vaultline.operators import satellites as sat_ops
 from vaultline.operators.current import newest_per_key
-from vaultline.functions.hashing import canon, hash_diff, hash_key
+from vaultline.functions.hashing import canon, hash_diff, hash_key, text_form
 from vaultline.functions.columns import ts
-from vaultline.plans.model import DEFAULT_LOAD_TS, SATELLITES, Vault
+from vaultline.plans.model import DEFAULT_LOAD_TS, HUBS, SATELLITES, Vault
 
 SAT_COLUMNS_ORDER = ("hk", "load_date", "end_date", "hash_diff")
 
@@ -163,7 +163,6 @@ def current_taxpayer_view(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def taxpayer_version_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """Numbered, labelled name history of taxpayers with more than one satellite version."""
-    from pyspark.sql import Window
     v = Vault(spark, source_dir)
     sat = v.sat("taxpayer")
     hub = v.hub("taxpayer").select("hk", "business_key")
@@ -183,6 +182,37 @@ def taxpayer_version_history(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def field_changes(sat: DataFrame, attrs: list[str], by: tuple[str, ...] = ("hk",)) -> DataFrame:
+    """Every attribute of a satellite version whose text differs from the previous version of its key.
+
+    NULL and empty text count as equal.
+    """
+    versions = Window.partitionBy(*by).orderBy("changed_at")
+    types = {f.name: f.dataType for f in sat.schema.fields}
+    now = F.array(*[text_form(a, types[a]) for a in attrs])
+    pairs = sat.select(*by, F.col("load_date").alias("changed_at"), now.alias("_now")).select(
+        *by, "changed_at", "_now", F.lag("_now").over(versions).alias("_old"))
+    fields = F.array(*[F.struct(F.lit(a).alias("attribute"), F.col("_old")[i].alias("old_value"),
+                                F.col("_now")[i].alias("new_value")) for i, a in enumerate(attrs)])
+    differs = F.coalesce("f.old_value", F.lit("")) != F.coalesce("f.new_value", F.lit(""))
+    return (pairs.where("_old is not null").select(*by, "changed_at", F.explode(fields).alias("f"))
+            .where(differs).select(*by, "changed_at", "f.*"))
+
+
+def field_change_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Audit trail over all entities: each changed field with its time, old value and new value."""
+    v = Vault(spark, source_dir)
+    codes = field_changes(v.sat("codes"), list(SATELLITES["codes"].attrs), ("hub", "hk"))
+    out = codes.join(v.code_hubs().select("hub", "hk", "business_key"), ["hub", "hk"]).withColumnRenamed("hub", "entity")
+    columns = ["entity", "business_key", "changed_at", "attribute", "old_value", "new_value"]
+    out = out.select(*columns)
+    for entity in HUBS:
+        changes = field_changes(v.sat(entity), list(SATELLITES[entity].attrs))
+        out = out.unionByName(changes.join(v.hub(entity).select("hk", "business_key"), "hk")
+                              .withColumn("entity", F.lit(entity)).select(*columns))
+    return out
+
+
 def taxpayer_as_of(spark: SparkSession, source_dir: str, as_of="2022-06-30 00:00:00") -> DataFrame:
     """Taxpayer attributes as they stood at ``as_of`` (the version in force then)."""
     v = Vault(spark, source_dir)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from vaultline.plans import business_vault, checks, ingest, load_log, loads, raw_vault, reports, star
+from vaultline.plans import business_vault, checks, gated_load, ingest, load_log, loads, raw_vault, reports, star
 from vaultline.streaming import vault_stream
 
 JOBS = {
@@ -95,4 +95,10 @@ JOBS = {
     "fact_monthly_snapshot": star.fact_monthly_snapshot,
     "fact_declaration_lifecycle": star.fact_declaration_lifecycle,
     "taxpayer_dimension_history": star.taxpayer_dimension_history,
+    "initialise_watermarks": ingest.initialise_watermarks,
+    "pit_declaration_series": business_vault.pit_declaration_series,
+    "failed_step_recovery": load_log.failed_step_recovery,
+    "category_revenue_history": gated_load.category_revenue_history,
+    "gated_declaration_load": gated_load.gated_declaration_load,
+    "field_change_audit": raw_vault.field_change_audit,
 }

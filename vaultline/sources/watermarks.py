@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -69,10 +69,22 @@ def advance_marks(wm: DataFrame, updates: list[tuple[str, str, str]], load_ts) -
     return updated.select(*cols).unionByName(added.select(*cols))
 
 
-def init_marks(spark: SparkSession, tables=SOURCE_TABLES, process_name: str = DEFAULT_PROCESS, load_ts=FLOOR) -> DataFrame:
-    """A fresh watermark table: one active row per table at the floor."""
-    rows = [(i + 1, process_name, t, WATERMARK_COLUMN, None) for i, t in enumerate(tables)]
-    df = spark.createDataFrame(rows, "watermark_id bigint, process_name string, table_name string, "
-                                     "column_name string, last_value string")
-    return df.select(*df.columns, ts(FLOOR).alias("last_load_date"), F.lit(True).alias("is_active"),
-                     ts(load_ts).alias("created_date"), ts(load_ts).alias("updated_date"))
+def register_marks(wm: DataFrame, tables, process_name: str, load_ts) -> DataFrame:
+    """The watermark table with an active row for each listed table; rows that exist stay as they are.
+
+    New rows take the next ids in list order and start at ``load_ts``. Registering twice changes nothing.
+    """
+    active = wm.where(F.coalesce(F.col("is_active"), F.lit(False)) & (F.col("process_name") == process_name)
+                      & (F.col("column_name") == WATERMARK_COLUMN))
+    present = {r[0] for r in active.where(F.col("table_name").isin(list(tables))).select("table_name").distinct().collect()}
+    missing = [t for t in dict.fromkeys(tables) if t not in present]
+    if not missing:
+        return wm
+    top = wm.agg(F.coalesce(F.max("watermark_id"), F.lit(0)).alias("_top"))
+    new = wm.sparkSession.createDataFrame(list(enumerate(missing, 1)), "_rank long, table_name string").crossJoin(top)
+    start = ts(load_ts)
+    return wm.unionByName(new.select(
+        (F.col("_top") + F.col("_rank")).alias("watermark_id"), F.lit(process_name).alias("process_name"), "table_name",
+        F.lit(WATERMARK_COLUMN).alias("column_name"), F.lit(None).cast("string").alias("last_value"),
+        start.alias("last_load_date"), F.lit(True).alias("is_active"), start.alias("created_date"),
+        start.alias("updated_date")))
