@@ -284,7 +284,7 @@ def _marks(wm: DataFrame, process_name) -> dict[str, str]:
 def run_incremental_load(spark: SparkSession, source_dir: str, warehouse: str, high, load_ts=DEFAULT_LOAD_TS,
                          snapshot=DEFAULT_SNAPSHOT, process_name: str = watermarks.DEFAULT_PROCESS,
                          batch_id: int = DEFAULT_BATCH_ID) -> LoadResult:
-    """Incremental load of the changes in ``(watermark, high]`` of each source table.
+    """Incremental load of the rows of each source table that landed in ``(watermark, high]``.
 
     The first run into an empty warehouse builds the base state from the rows up to each table's
     watermark. Hubs and links receive only absent keys, satellites merge the batch's change points
@@ -309,14 +309,16 @@ def run_incremental_load(spark: SparkSession, source_dir: str, warehouse: str, h
     for t in SOURCE_TABLES:
         df = src[t]
         if first:
-            batches[t] = df.where(F.col("updated_date").isNotNull() & (F.col("updated_date") <= upto[t]))
+            batches[t] = df.where(F.coalesce(F.col("landed_at") <= upto[t], F.lit(True)))
         else:
-            batches[t] = staging.stage_incremental(df, t, lows[t], high, load_ts).drop("record_source", "load_dts")
+            # By landing time: a change that lands late is older than the watermark, and still new to the vault.
+            batches[t] = staging.stage_incremental(df, t, lows[t], high, load_ts, "landed_at").drop(
+                "record_source", "load_dts")
     if not first:
         for t in SOURCE_TABLES:
             start = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
             # A rerun after a failure replaces the window that the failed run staged.
-            other = ~((F.col("updated_date") > ts(lows[t])) & (F.col("updated_date") <= ts(high)))
+            other = ~((F.col("landed_at") > ts(lows[t])) & (F.col("landed_at") <= ts(high)))
             kept = store.read(f"staging.{t}").where(F.coalesce(other, F.lit(True)))
             store.write(f"staging.{t}", kept.unionByName(staging.stage_full(batches[t], t, load_ts)))
             written = batches[t]
