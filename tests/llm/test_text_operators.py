@@ -161,3 +161,28 @@ def test_near_duplicates_equal_all_exact_comparisons(spark):
     kept = near_duplicates.first_of_each_class(docs)
     assert kept.columns == docs.columns and {r["doc_id"] for r in kept.collect()} == set(root.values())
     assert near_duplicates.near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_near_duplicates_among_longer_texts_with_the_same_passage(spark):
+    def own(text, n):
+        return " ".join(f"t{text}w{i}" for i in range(n))
+
+    # Two texts share 396 of 484 shingles; thousands of longer ones hold the same passage.
+    passage = own("shared", 400)
+    texts = [f"{passage} {own(i, 44 if i in (700, 1900) else 300)}" for i in range(3000)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = near_duplicates.near_duplicates(docs).where("n_links > 0 or class_id != doc_id").collect()
+    assert {(r["doc_id"], r["class_id"], r["n_links"]) for r in found} == {(700, 700, 1), (1900, 700, 1)}
+
+
+@pytest.mark.parametrize("size", [40, near_duplicates.BLOCK * 2 + 30])
+def test_similar_texts_meet_across_blocks_of_a_shared_prefix(spark, size):
+    rng = random.Random(size)
+    same = bytes(near_duplicates.DEPTH)
+    rows = [(i, i, same + rng.randbytes(near_duplicates.BRANCHES * near_duplicates.DEPTH - len(same))) for i in range(size)]
+    # The last text resembles the first, and the one before it already has the family of the second.
+    rows[-1] = (size - 1, size - 1, rows[0][2][:-30] + rng.randbytes(30))
+    rows[-2] = (size - 2, 1, rows[1][2])
+    texts = spark.createDataFrame(rows, "node long, family long, signature binary")
+    found = near_duplicates.bucket_edges(texts, 0.8, 0.9999).collect()
+    assert {tuple(sorted(r)) for r in found} == {(0, size - 1)}

@@ -3,7 +3,8 @@
 A MinHash signature of each distinct shingle set is cut into the branches of a forest. Every branch of the forest
 sorts the texts by their part of the signature, so that neighbours share the longest prefix. Prefixes are shortened
 until the forest as a whole misses fewer pairs than the target recall allows. Neighbours with similar signatures form
-families, and within each family all pairs are compared exactly, in blocks.
+families. Where texts of several families share a prefix, all signatures are compared across them, as dissimilar texts can
+stand between similar ones; similar signatures unite families. Within each family all pairs are compared exactly, in blocks.
 """
 
 from __future__ import annotations
@@ -24,6 +25,9 @@ from vaultline.llm.text_bytes import byte_view
 BRANCHES, DEPTH = 32, 8
 #: Texts in a block of a family; two blocks meet in one task.
 BLOCK = 256
+#: How far the estimate may lie below the similarity sought. It covers the estimate's spread, so that a family holds
+#: every similar pair of its texts.
+SLACK = 0.2
 
 
 def prefix_depth(similarity: float, recall: float, branches: int = BRANCHES, longest: int = DEPTH) -> int:
@@ -81,18 +85,86 @@ def _agreement(one: pa.Array, other: pa.Array) -> pa.Array:
     return pa.array(((a == b).mean(1) - 1 / 256) / (1 - 1 / 256))
 
 
-def forest_edges(texts: DataFrame, similarity: float, recall: float) -> DataFrame:
-    """Neighbours in the sorted branches whose signatures look similar, from rows (node, signature)."""
-    depth = prefix_depth(similarity, recall)
+def _paths(texts: DataFrame, depth: int, *columns: str) -> DataFrame:
+    """A row for each text and branch, with the text's path and the prefix that it shares with similar texts."""
     branch = F.explode(F.transform(F.sequence(F.lit(0), F.lit(BRANCHES - 1)), lambda t: F.struct(
         t.alias("branch"), F.substring(F.col("signature"), t * DEPTH + 1, F.lit(DEPTH)).alias("path"))))
-    paths = texts.select("node", branch.alias("p")).select("node", "p.branch", "p.path")
-    trie = Window.partitionBy("branch", F.substring("path", 1, depth)).orderBy("path", "node")
-    pairs = (paths.select("node", F.lag("node").over(trie).alias("near")).where("near is not null")
+    return texts.select("node", *columns, branch.alias("p")).select(
+        "node", *columns, "p.branch", "p.path", F.substring("p.path", 1, depth).alias("prefix"))
+
+
+def forest_edges(texts: DataFrame, similarity: float, recall: float) -> DataFrame:
+    """Neighbours in the sorted branches whose signatures look similar, from rows (node, signature)."""
+    trie = Window.partitionBy("branch", "prefix").orderBy("path", "node")
+    pairs = (_paths(texts, prefix_depth(similarity, recall)).select("node", F.lag("node").over(trie).alias("near"))
+             .where("near is not null")
              .select(F.least("node", "near").alias("a"), F.greatest("node", "near").alias("b")).distinct())
     one, other = (texts.select(F.col("node").alias(n), F.col("signature").alias(f"_{n}")) for n in "ab")
-    # The slack covers the spread of the estimate, so that a family holds every similar pair of its texts.
-    return pairs.join(one, "a").join(other, "b").where(_agreement("_a", "_b") >= similarity - 0.2).select("a", "b")
+    return pairs.join(one, "a").join(other, "b").where(_agreement("_a", "_b") >= similarity - SLACK).select("a", "b")
+
+
+def similar_across(family: np.ndarray, block: np.ndarray, signed: np.ndarray, least: float) -> np.ndarray:
+    """Pairs of different families with texts that have at least ``least`` of their signatures' bytes in common.
+
+    Rows are sorted by block. With two blocks only pairs across them count.
+    """
+    found = []
+    for i in range(len(family) - 1):
+        at = i + 1 if block[0] == block[-1] else max(i + 1, np.searchsorted(block, block[i], side="right"))
+        others = family[at:]
+        near = others[((signed[at:] == signed[i]).mean(1) >= least) & (others != family[i])]
+        found += [(family[i], other) for other in np.unique(near)]
+    return np.array(found, np.int64).reshape(-1, 2)
+
+
+def bucket_edges(texts: DataFrame, similarity: float, recall: float) -> DataFrame:
+    """Pairs of families (a, b) with texts that share a prefix and look similar, from rows (node, family, signature).
+
+    Prefixes that only one family holds need no look. The others' texts are put in blocks by family, and all
+    pairs of blocks are compared, except those within one family.
+    """
+    bucket = Window.partitionBy("branch", "prefix")
+    rows = settled(_paths(texts, prefix_depth(similarity, recall), "family").select(
+        "node", "family", "branch", "prefix", F.min("family").over(bucket).alias("low"),
+        F.max("family").over(bucket).alias("high"),
+        F.floor((F.row_number().over(bucket.orderBy("family", "node")) - 1) / BLOCK).cast("int").alias("block"))
+        .where("low < high").drop("low", "high"))
+    blocks = rows.groupBy("branch", "prefix", "block").agg(F.min("family").alias("first"), F.max("family").alias("last"))
+    one, other = blocks.alias("x"), blocks.alias("y")
+    pairs = (one.join(other, ["branch", "prefix"]).where("x.block <= y.block and x.first < y.last")
+             .select("branch", "prefix", F.col("x.block").alias("one"), F.col("y.block").alias("other")))
+    placed = (pairs.withColumn("block", F.explode(F.array_distinct(F.array("one", "other"))))
+              .join(rows, ["branch", "prefix", "block"]).join(texts.select("node", "signature"), "node"))
+    tasks = placed.groupBy("branch", "prefix", "one", "other").agg(
+        F.sort_array(F.collect_list(F.struct("block", "family", "node", "signature"))).alias("texts")).select(
+        "texts.family", "texts.block", "texts.signature")
+    # By chance one byte in 256 agrees.
+    least = (similarity - SLACK) * (1 - 1 / 256) + 1 / 256
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            edges = [np.zeros((0, 2), np.int64)]
+            for family, block, signed in zip(*batch.columns):
+                edges.append(similar_across(family.values.to_numpy(), block.values.to_numpy(),
+                                            byte_view(signed.values)[0].reshape(len(signed.values), -1), least))
+            a, b = np.unique(np.concatenate(edges), axis=0).T
+            yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
+
+    return tasks.mapInArrow(compare, "a long, b long").distinct()
+
+
+def similar_families(texts: DataFrame, similarity: float, recall: float) -> DataFrame:
+    """The family of each text, as columns node and family, from rows (node, signature).
+
+    Texts that share a prefix in some branch and look similar are in one family. Texts alone in theirs are left out.
+    """
+    near = settled(components(forest_edges(texts, similarity, recall)))
+    named = texts.join(near, "node", "left").select("node", F.coalesce("root", "node").alias("family"), "signature")
+    across = settled(bucket_edges(named, similarity, recall))
+    united = components(across).toDF("family", "root")
+    return (named.select("node", "family").join(united, "family", "left")
+            .select("node", F.coalesce("root", "family").alias("family"))
+            .join(near.select("node").union(across.select("a")).union(across.select("b")).distinct(), "node", "left_semi"))
 
 
 def _shared(sets: list[np.ndarray]) -> np.ndarray:
@@ -167,7 +239,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", si
     kinds = settled(signed.where("digest is not null").groupBy("digest").agg(
         F.min("key").alias("node"), F.count("*").alias("copies"), F.first("signature").alias("signature")))
     texts = kinds.where("node is not null")
-    families = components(forest_edges(texts, similarity, recall)).withColumnRenamed("root", "family")
+    families = similar_families(texts, similarity, recall)
     members = settled(families.join(texts.select("node", "copies"), "node"))
     compared = settled(exact_links(docs, members, key, text, similarity))
     classes = components(compared.select(F.col("node").alias("a"), F.col("root").alias("b")))
