@@ -1,6 +1,7 @@
 """From raw documents to training shards: rate, de-duplicate, decontaminate, mix and shard.
 
 Each stage works on everything that the one before it kept. ``run`` applies them all and writes each result as Parquet.
+The first stage numbers the rows, as a ``doc_id`` may be missing or repeated; the last one drops the column ``row_id``.
 """
 
 from __future__ import annotations
@@ -16,15 +17,16 @@ from vaultline.session import shared_dir
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents whose nearest labelled neighbours are mostly bad."""
+    """Drop documents whose nearest labelled neighbours are mostly bad, and number the rows."""
     labels = read_table(spark, sf_dir, "labels").where(~held_out(F.col("doc_id")))
     model = quality.fit_quality_model(docs, labels)
-    return docs.where(quality.quality_score(F.col("text"), model) >= 0.5)
+    numbered = docs.withColumn("row_id", F.monotonically_increasing_id())
+    return numbered.where(quality.quality_score(F.col("text"), model) >= 0.5)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each class of near duplicates."""
-    return near_duplicates.first_of_each_class(docs)
+    return near_duplicates.first_of_each_class(docs, "row_id")
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,14 +36,14 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Bring the sources closer to their weights: four fifths of all words, no document twice."""
-    return mixing.mix_documents(docs)
+    return mixing.mix_documents(docs, "row_id")
 
 
 def place_in_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add shard and slot: the documents of 12 source shards in 16 shards of nearly equal bytes."""
-    placed = shards.reshard(docs, shards.shard_by_source(F.col("source"), 12)).select(
-        F.col("doc_id").alias("_key"), "shard", "slot")
-    return docs.join(placed, docs["doc_id"].eqNullSafe(F.col("_key"))).drop("_key")
+    placed = shards.reshard(docs, shards.shard_by_source(F.col("source"), 12), key="row_id").select(
+        "row_id", "shard", "slot")
+    return docs.join(placed, "row_id").drop("row_id")
 
 
 STAGES = [("quality", keep_good), ("near_duplicates", drop_near_duplicates),
