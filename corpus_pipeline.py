@@ -12,9 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaultline.llm import decontamination, mixing, near_duplicates, quality, shards
+from vaultline.llm.running import settled
 from vaultline.llm.tables import held_out, read_table
 from vaultline.session import shared_dir
 
+#: Shards that the documents end up in.
+SHARDS = 16
+
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents whose nearest labelled neighbours are mostly bad, and number the rows."""
@@ -40,10 +44,18 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def place_in_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add shard and slot: the documents of 12 source shards in 16 shards of nearly equal bytes."""
-    placed = shards.reshard(docs, shards.shard_by_source(F.col("source"), 12), key="row_id").select(
-        "row_id", "shard", "slot")
-    return docs.join(placed, "row_id").drop("row_id")
+    """Add shard and slot: the documents of 12 source shards in 16 shards of nearly equal bytes.
+
+    Shards that change are written to a new folder in the cluster's checkpoint folder and read from there.
+    """
+    placed = settled(shards.reshard(docs, shards.shard_by_source(F.col("source"), 12), SHARDS, "row_id"))
+    folder = f"{shared_dir(spark)}/shards-{uuid.uuid4().hex}"
+    changed = shards.write_changed_shards(docs, placed, folder, SHARDS, "row_id")
+    same = docs.join(placed.where(~F.col("shard").isin(changed)).select("row_id", "shard", "slot"), "row_id")
+    if not changed:
+        return same.drop("row_id")
+    rewritten = spark.read.schema(same.schema).parquet(folder)
+    return rewritten.select(same.columns).union(same).drop("row_id")
 
 
 STAGES = [("quality", keep_good), ("near_duplicates", drop_near_duplicates),

@@ -45,3 +45,15 @@ def test_shards(spark):
     assert max(r["bytes"] for r in by_shard) - min(r["bytes"] for r in by_shard) <= 150
     assert all(r["slots"] == r["n"] == r["last"] + 1 for r in by_shard)
     assert shards.reshard(docs.limit(0), F.lit(0)).count() == 0
+
+
+def test_rewritten_and_untouched_shards_hold_every_document_once(spark, scratch_dir):
+    # Shard 1 only gives documents away, shard 2 stays as it is, and one document has no key.
+    old = [0] * 10 + [1] * 30 + [2] * 20
+    docs = spark.createDataFrame([(i or None, "x" * 9, str(shard), None) for i, shard in enumerate(old)], DOCS)
+    placed = shards.reshard(docs, F.col("lang"), 3)
+    changed = shards.write_changed_shards(docs, placed, f"{scratch_dir}/new", 3)
+    written = spark.read.parquet(f"{scratch_dir}/new")
+    untouched = docs.where(~F.col("lang").cast("int").isin(changed))
+    assert changed == [0, 1] and {r["shard"]: r["count"] for r in written.groupBy("shard").count().collect()} == {0: 20, 1: 20}
+    assert sorted(map(str, written.select(docs.columns).union(untouched).collect())) == sorted(map(str, docs.collect()))

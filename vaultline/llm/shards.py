@@ -99,16 +99,17 @@ def reshard(docs: DataFrame, old_shard: Column, shards: int = 16, key: str = "do
         F.col("key").alias(key), "size", "text_crc32", "old_shard", "shard", F.col("slot").cast("long").alias("slot"))
 
 
-def write_changed_shards(docs: DataFrame, placed: DataFrame, folder: str, key: str = "doc_id") -> list[int]:
-    """Write the new shards whose documents changed to ``folder``, one subfolder each; returns their numbers.
+def write_changed_shards(docs: DataFrame, placed: DataFrame, folder: str, shards: int,
+                         key: str = "doc_id") -> list[int]:
+    """Write the new shards that gain or lose a document to ``folder``, one subfolder each; returns their numbers.
 
-    The files of all other shards stay valid as they are. ``key`` must identify a document.
+    ``placed`` is the result of ``reshard`` into ``shards`` shards. The files of all other shards below that number stay
+    valid as they are. A returned shard without a subfolder is empty now. ``key`` must identify a row; one may be null.
     """
     moves = placed.where("shard != old_shard").select("shard", "old_shard").distinct().collect()
-    changed = sorted({r["shard"] for r in moves} | {
-        r["old_shard"] for r in moves if r["old_shard"] <= max(x["shard"] for x in moves)})
+    changed = sorted({r["shard"] for r in moves} | {r["old_shard"] for r in moves if r["old_shard"] < shards})
     places = placed.where(F.col("shard").isin(changed)).select(F.col(key).alias("_key"), "shard", "slot")
-    (docs.join(places, docs[key] == F.col("_key")).select(*[docs[c] for c in docs.columns], "shard", "slot")
+    (docs.join(places, docs[key].eqNullSafe(F.col("_key"))).select(*[docs[c] for c in docs.columns], "shard", "slot")
      .repartition("shard", F.shiftright("slot", 17)).sortWithinPartitions("shard", "slot")
      .write.partitionBy("shard").parquet(folder))
     return changed
