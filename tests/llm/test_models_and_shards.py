@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from vaultline.llm import language, quality, rules, shards
@@ -24,6 +25,14 @@ def test_language_and_quality(spark):
     assert {r[0] for r in docs.select(quality.quality_score(F.col("text"), nothing)).collect()} == {0.5}
 
 
+def test_repeated_share_counts_every_window():
+    phrases = ["a", "spam ", "buy now ", "0123456789abcdef"]
+    texts = [(p * 4000)[:4000] for p in phrases] + ["", "short", "".join(map(chr, range(32, 127))), "ab" * (quality.CHUNK // 2 + 50)]
+    expected = [1 - len({t[i:i + 24] for i in range(len(t) - 23)}) / max(1, len(t) - 23) if len(t) > 23 else 0 for t in texts]
+    share = quality.repeated_share(np.frombuffer("".join(texts).encode(), np.uint8), np.cumsum([0, *map(len, texts)]))
+    assert share.tolist() == expected
+
+
 def test_line_rules(spark):
     line = " ".join(f"word{i}" for i in range(60)) + "."
     docs = spark.createDataFrame([(1, line + "\nHome | News | Help\n" + "é end.", None, None), (2, None, None, None),

@@ -43,27 +43,37 @@ def trigram_counts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 def repeated_share(data: np.ndarray, offsets: np.ndarray, width: int = 24) -> np.ndarray:
     """The share of each row's ``width``-byte windows that occurred before in it.
 
-    Windows are chosen by their own content, one in eight, so every copy of a passage chooses the same ones.
+    All windows count. Those of long rows are counted in eight parts by their hash, one after the other, for memory.
     """
     share = np.zeros(len(offsets) - 1)
     for i, (low, high) in enumerate(zip(offsets[:-1], offsets[1:])):
-        chosen, distinct = 0, []
-        for at in range(low, high - width + 1, CHUNK):
-            part = data[at:min(high, at + CHUNK + width - 1)].astype(np.uint64)
-            # Doubling joins the hashes of neighbouring halves until a window of 24 = 16 + 8 bytes is covered.
-            two = part[:-1] * np.uint64(0x9E3779B97F4A7C15) + part[1:]
-            four = two[:-2] * np.uint64(0xC2B2AE3D27D4EB4F) + two[2:]
-            eight = four[:-4] * np.uint64(0x165667B19E3779F9) + four[4:]
-            whole = eight[:-16] * np.uint64(0x27D4EB2F165667C5) + eight[8:-8] * np.uint64(0x85EBCA77C2B2AE63) + eight[16:]
-            whole ^= whole >> np.uint64(29)
-            own = whole[whole & np.uint64(7) == 0]
-            chosen += len(own)
-            distinct.append(np.unique(own))
-        if chosen:
-            share[i] = 1 - len(np.unique(np.concatenate(distinct))) / chosen
+        windows, distinct = high - low - width + 1, 0
+        if windows < 2:
+            continue
+        parts = 1 if windows <= CHUNK else 8
+        for part in range(parts):
+            kinds = []
+            for at in range(low, high - width + 1, CHUNK):
+                hashes = _window_hashes(data[at:min(high, at + CHUNK + width - 1)])
+                kinds.append(np.unique(hashes if parts == 1 else hashes[hashes % np.uint64(parts) == part]))
+            distinct += len(kinds[0] if parts == 1 else np.unique(np.concatenate(kinds)))
+        share[i] = 1 - distinct / windows
     return share
 
 
+def _window_hashes(data: np.ndarray) -> np.ndarray:
+    """A hash of each run of 24 bytes.
+
+    Doubling joins the hashes of neighbouring halves until a window of 24 = 16 + 8 bytes is covered.
+    """
+    data = data.astype(np.uint64)
+    two = data[:-1] * np.uint64(0x9E3779B97F4A7C15) + data[1:]
+    four = two[:-2] * np.uint64(0xC2B2AE3D27D4EB4F) + two[2:]
+    eight = four[:-4] * np.uint64(0x165667B19E3779F9) + four[4:]
+    whole = eight[:-16] * np.uint64(0x27D4EB2F165667C5) + eight[8:-8] * np.uint64(0x85EBCA77C2B2AE63) + eight[16:]
+    return whole ^ (whole >> np.uint64(29))
+
+
 def text_features(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Trigram counts, and in a last column the repeated share in thousandths."""
     return np.column_stack([trigram_counts(data, offsets),
