@@ -34,6 +34,7 @@ def plain_spans(text):
 def test_pattern_spans_equal_the_plain_patterns(spark):
     texts = [None, "", "a@b.c+d@e.f x@y", "é😀 ann@mail.example.org, 10.0.0.256 10.0.0.255.7 0010.1.1.1",
              "4111 1111 1111 1111 and 4111-1111-1111-1112 or 41111111111111111111111", "+49 (30) 1234-567 +1 2 +4930123456789012",
+             "card 4 1 1 1 1 1 1 1 1 1 1 1 1 1 1 1 spaced", "4-1-1-1-1-1-1-1-1-1-1-1-1-1-1-1",
              "1 " * 5000, "7" * 20000, "a" * 20000, "4111 1111 1111 1111." * 50]
     rng = random.Random(3)
     texts += ["".join(rng.choice("0123456789 .-+@ab()") for _ in range(60)) for _ in range(400)]

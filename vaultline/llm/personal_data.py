@@ -22,7 +22,7 @@ _PATTERNS = {
     "email": (rf"(?:\G|(?<!{_LOCAL})){_LOCAL}++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", lambda t: F.contains(t, F.lit("@"))),
     "ip": (r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++", lambda t: t.rlike(r"[0-9]\.[0-9]")),
     # Digits with at most one blank or hyphen between two of them, taken whole; 12 to 19 digits can be a card.
-    "card": (r"(?<![0-9])(?<![0-9][ -])[0-9](?:[ -]?[0-9]){11,18}+(?![ -]?[0-9])", lambda t: t.rlike(r"[0-9][0-9 -]{10}[0-9]")),
+    "card": (r"(?<![0-9])(?<![0-9][ -])[0-9](?:[ -]?[0-9]){11,18}+(?![ -]?[0-9])", lambda t: t.rlike(r"[0-9](?:[ -]?[0-9]){11}")),
     "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda t: F.contains(t, F.lit("+"))),
 }
 _SPAN = "array<struct<start:int,end:int,kind:int,value:string>>"
