@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vaultline.llm import (decontamination, language, mixing, near_duplicates, page_text, personal_data, quality, rules,
-                           shards, tokens)
+from vaultline.llm import (decontamination, language, mixing, near_duplicates, nearest, page_text, personal_data, quality,
+                           resampling, rules, shards, tokens, whitening)
 from vaultline.llm.tables import held_out, read_table
 
 
@@ -93,3 +93,19 @@ def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
 
 def _of_kind(kind: int):
     return lambda s: s["kind"] == kind
+
+
+def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one, by inner product."""
+    return nearest.nearest_neighbours(read_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector along the 16 leading components, each scaled to variance one."""
+    found = whitening.whiten(read_table(spark, folder, "embeddings"))
+    return found.withColumn("deviation", F.col("deviation").try_cast("long"))
+
+
+def benchmark_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A draw of a quarter of the documents, favouring those that resemble the benchmark."""
+    return resampling.rank_by_target(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
