@@ -35,6 +35,7 @@ def test_pattern_spans_equal_the_plain_patterns(spark):
     texts = [None, "", "a@b.c+d@e.f x@y", "é😀 ann@mail.example.org, 10.0.0.256 10.0.0.255.7 0010.1.1.1",
              "4111 1111 1111 1111 and 4111-1111-1111-1112 or 41111111111111111111111", "+49 (30) 1234-567 +1 2 +4930123456789012",
              "card 4 1 1 1 1 1 1 1 1 1 1 1 1 1 1 1 spaced", "4-1-1-1-1-1-1-1-1-1-1-1-1-1-1-1",
+             "10.0.0.1@host.example.com 4111111111111111@host.example.com", "10.0.0.1 a@b.c " * 20000,
              "1 " * 5000, "7" * 20000, "a" * 20000, "4111 1111 1111 1111." * 50]
     rng = random.Random(3)
     texts += ["".join(rng.choice("0123456789 .-+@ab()") for _ in range(60)) for _ in range(400)]
@@ -82,6 +83,32 @@ def test_page_text(spark):
     assert found == {1: text, 2: "", 3: "", 4: "", 5: text}
 
 
+LAYOUTS = ["%s", "<div>%s</div>", '<div class="page has-sidebar">%s</div>', '<div class="content-sidebar-wrap">%s</div>',
+           '<main class="no-sidebar">%s</main>', '<article class="post comments-open">%s</article>', "<article>%s</article>",
+           "<form id=page-form action=/x>%s</form>", '<div class="site-header-banner">%s</div>', "<table><tr><td>%s</table>",
+           '<div class="main-content right">%s</div>', "<div class=header>%s</div>", "<section id=story>%s</section>",
+           "<center><font size=2>%s</font></center>", '<div role="main"><div class="row"><div class="col">%s</div></div></div>',
+           '<div class="search-enabled menu-open">%s</div>', "<blockquote>%s</blockquote>", '<div id="left-nav">%s</div>',
+           '<div class="widget">%s</div>', "<fieldset>%s</fieldset>", '<div class="entry hentry"><div class="inner">%s</div></div>']
+
+
+@pytest.mark.parametrize("layout", LAYOUTS)
+def test_article_is_found_in_any_layout(layout):
+    """Pages made up for this test: the same article within different elements, with boilerplate around or beside it."""
+    lines = [f"Paragraph {i} of the article tells enough about its subject to be taken for running text." for i in range(3)]
+    article = "".join(f"<p>{line}</p>" for line in lines)
+    before = "<nav><a href=/>Home</a> <a href=/a>News</a></nav>"
+    after = ("<div id=comments><p>I am a reader who has a lot to say about this article, and I go on and on about it here.</p></div>"
+             "<footer><p>© A company, all rights reserved, with a long legal text that nobody reads at all, here or there.</p></footer>")
+    assert page_text.main_text(f"<body>{before}{layout % article}{after}</body>") == "\n".join(lines)
+    assert page_text.main_text(f"<body>{layout % (before + article + after)}</body>") == "\n".join(lines)
+
+
+def test_formulas_stay_in_their_paragraph():
+    page = "<article><p>Let <math><mi>x</mi><mo>=</mo><mn>2</mn><annotation>x=2</annotation></math> be.</p></article>"
+    assert page_text.main_text(page) == "Let x=2 be."
+
+
 @pytest.mark.parametrize("most_shared", [decontamination.MOST_SHARED, 0])
 def test_benchmark_words_equal_a_plain_search(spark, most_shared):
     def split(text):

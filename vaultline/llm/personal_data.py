@@ -25,26 +25,49 @@ _PATTERNS = {
     "card": (r"(?<![0-9])(?<![0-9][ -])[0-9](?:[ -]?[0-9]){11,18}+(?![ -]?[0-9])", lambda t: t.rlike(r"[0-9](?:[ -]?[0-9]){11}")),
     "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda t: F.contains(t, F.lit("+"))),
 }
-_SPAN = "array<struct<start:int,end:int,kind:int,value:string>>"
+#: In the order by which spans are sorted.
+_SPAN = "array<struct<start:int,kind:int,end:int,value:string>>"
+
+
+def _bound(value: Column, use) -> Column:
+    """``use`` applied to a value that is computed once, however often it is used."""
+    return F.element_at(F.transform(F.array(value), use), 1)
 
 
 def _located(text: Column, pattern: Column, kind: int) -> Column:
     """All matches with their places in code points, from 0; the end is exclusive.
 
-    What lies between the matches tells where they are.
+    What lies between the matches tells where they are. It is added up block by block, as a list that grows by one
+    match at a time would be copied for each.
     """
-    between = F.split(text, pattern, -1)
-    found = F.arrays_zip(between.alias("gap"), F.regexp_extract_all(text, pattern, F.lit(0)).alias("value"))
     start = F.struct(F.lit(0).alias("at"), F.array().cast(_SPAN).alias("spans"))
 
     def step(state: Column, x: Column) -> Column:
         begin = state["at"] + F.length(x["gap"])
         end = begin + F.length(x["value"])
         return F.struct(end.alias("at"), F.concat(state["spans"], F.array(F.struct(
-            begin.alias("start"), end.alias("end"), F.lit(kind).alias("kind"), x["value"].alias("value")))).alias("spans"))
+            begin.alias("start"), F.lit(kind).alias("kind"), end.alias("end"), x["value"].alias("value")))).alias("spans"))
+
+    def moved(block: Column, by: Column) -> Column:
+        return F.transform(block["spans"], lambda s: F.struct(
+            (s["start"] + by).alias("start"), s["kind"].alias("kind"), (s["end"] + by).alias("end"), s["value"].alias("value")))
 
+    def joined(blocks: Column) -> Column:
+        begins = F.aggregate(blocks, F.struct(F.lit(0).alias("at"), F.array().cast("array<int>").alias("begins")),
+                             lambda a, b: F.struct((a["at"] + b["at"]).alias("at"),
+                                                   F.concat(a["begins"], F.array(a["at"])).alias("begins")), lambda a: a["begins"])
+        return F.flatten(F.zip_with(blocks, begins, moved))
+
+    def placed(found: Column) -> Column:
+        size = F.greatest(F.lit(64), F.ceil(F.sqrt(F.size(found))).cast("int"))
+        blocks = F.transform(F.sequence(F.lit(1), F.greatest(F.lit(1), F.size(found)), size),
+                             lambda i: F.aggregate(F.slice(found, i, size), start, step))
+        return _bound(blocks, joined)
+
+    between = F.split(text, pattern, -1)
+    found = F.arrays_zip(between.alias("gap"), F.regexp_extract_all(text, pattern, F.lit(0)).alias("value"))
     # The last gap has no match after it.
-    return F.aggregate(F.filter(found, lambda x: x["value"].isNotNull()), start, step, lambda s: s["spans"])
+    return _bound(F.filter(found, lambda x: x["value"].isNotNull()), placed)
 
 
 def _luhn(digits: Column) -> Column:
@@ -72,7 +95,7 @@ def _valid(kind: str):
 
 
 def pattern_spans(text: Column) -> Column:
-    """Spans (start, end, kind, value) of e-mail and IP addresses, payment cards and phone numbers, in page order.
+    """Spans (start, kind, end, value) of e-mail and IP addresses, payment cards and phone numbers, by start and kind.
 
     ``kind`` is a place in ``KINDS``. Kinds may overlap. Null texts have no spans.
     """
@@ -116,7 +139,7 @@ def revealing_terms(docs: DataFrame, text: str = "text", spans: str = "spans", r
 
 
 def find_personal_data(docs: DataFrame, key: str = "doc_id", text: str = "text", **thresholds: float) -> DataFrame:
-    """Adds ``spans`` (start, end, kind, value), sorted by place: those of the patterns, and the revealing terms.
+    """Adds ``spans`` (start, kind, end, value), sorted by start and kind: those of the patterns, and the revealing terms.
 
     The value of a term tells what to do with it: "" removes it, anything else takes its place. Rows that agree in key
     and text have the same spans. A null text has none.
@@ -132,7 +155,7 @@ def find_personal_data(docs: DataFrame, key: str = "doc_id", text: str = "text",
     holders = shared_if_few(settled(holders))
     pattern = F.concat(F.lit(r"(?iu)(?<!\p{L})(?:"), F.array_join("_terms", "|"), F.lit(r")(?!\p{L})"))
     extra = F.transform(_located(body, pattern, KINDS.index("term")), lambda s: F.struct(
-        s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"),
+        s["start"].alias("start"), s["kind"].alias("kind"), s["end"].alias("end"),
         F.when(F.array_contains("_gone", F.lower(s["value"])), "").otherwise("[TERM]").alias("value")))
     # A term inside an address goes with the address.
     outside = F.filter(extra, lambda t: ~F.exists("spans", lambda s: (s["start"] < t["end"]) & (t["start"] < s["end"])))

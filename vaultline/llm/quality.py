@@ -138,7 +138,7 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, text: str = "text", la
     @F.arrow_udf("binary")
     def features(column: pa.Array) -> pa.Array:
         counts = text_features(*byte_view(column))
-        return pa.array([row.tobytes() for row in np.minimum(counts, 65535).astype(np.uint16)], pa.binary())
+        return pa.array([row.tobytes() for row in counts.astype(np.uint32)], pa.binary())
 
     rows = (docs.select(F.col(key).alias("key"), F.col(text).cast("binary").alias("body"))
             .where(F.col("body").isNotNull()).join(sample, "key")
@@ -147,7 +147,7 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, text: str = "text", la
         return QualityModel(np.ones(BINS, np.float32), np.zeros((BINS, 1), np.float32),
                             np.zeros((0, 2), np.float32), np.zeros(0), neighbours, 0.5)
     packed = rows.column("counts").combine_chunks()
-    counts = np.frombuffer(packed.buffers()[2], np.uint16, len(packed) * (BINS + 1)).reshape(-1, BINS + 1)
+    counts = np.frombuffer(packed.buffers()[2], np.uint32, len(packed) * (BINS + 1)).reshape(-1, BINS + 1)
     order = np.lexsort([counts.sum(1), np.array(rows.column("key"))])
     votes, counts = np.array(rows.column("label"), np.float64)[order], counts[order]
     weights = np.log((1 + len(counts)) / (1 + (counts[:, :BINS] > 0).sum(0))).astype(np.float32) + 1
