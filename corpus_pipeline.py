@@ -1,7 +1,10 @@
 """From raw documents to training shards: rate, de-duplicate, decontaminate, mix and shard.
 
 Each stage works on everything that the one before it kept. ``run`` applies them all and writes each result as Parquet.
-The first stage numbers the rows, as a ``doc_id`` may be missing or repeated; the last one drops the column ``row_id``.
+The first stage numbers the rows, as a ``doc_id`` may be missing or repeated; the last one drops these numbers.
+Null and empty texts count as documents without words: the first stage judges them like the labelled sample as a whole,
+and no other stage removes them. Columns beyond those of ``documents`` pass through, but ``shard`` and ``slot`` are
+replaced.
 """
 
 from __future__ import annotations
@@ -16,6 +19,8 @@ from vaultline.llm.running import settled
 from vaultline.llm.tables import held_out, read_table
 from vaultline.session import shared_dir
 
+#: Column that numbers the rows between the first and the last stage.
+ROW = "_pipeline_row"
 #: Shards that the documents end up in.
 SHARDS = 16
 
@@ -24,13 +29,13 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents whose nearest labelled neighbours are mostly bad, and number the rows."""
     labels = read_table(spark, sf_dir, "labels").where(~held_out(F.col("doc_id")))
     model = quality.fit_quality_model(docs, labels)
-    numbered = docs.withColumn("row_id", F.monotonically_increasing_id())
+    numbered = docs.withColumn(ROW, F.monotonically_increasing_id())
     return numbered.where(quality.quality_score(F.col("text"), model) >= 0.5)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each class of near duplicates."""
-    return near_duplicates.first_of_each_class(docs, "row_id")
+    return near_duplicates.first_of_each_class(docs, ROW)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,7 +45,7 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Bring the sources closer to their weights: four fifths of all words, no document twice."""
-    return mixing.mix_documents(docs, "row_id")
+    return mixing.mix_documents(docs, ROW)
 
 
 def place_in_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -48,14 +53,15 @@ def place_in_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
     Shards that change are written to a new folder in the cluster's checkpoint folder and read from there.
     """
-    placed = settled(shards.reshard(docs, shards.shard_by_source(F.col("source"), 12), SHARDS, "row_id"))
+    docs = docs.drop("shard", "slot")
+    placed = settled(shards.reshard(docs, shards.shard_by_source(F.col("source"), 12), SHARDS, ROW))
     folder = f"{shared_dir(spark)}/shards-{uuid.uuid4().hex}"
-    changed = shards.write_changed_shards(docs, placed, folder, SHARDS, "row_id")
-    same = docs.join(placed.where(~F.col("shard").isin(changed)).select("row_id", "shard", "slot"), "row_id")
+    changed = shards.write_changed_shards(docs, placed, folder, SHARDS, ROW)
+    same = docs.join(placed.where(~F.col("shard").isin(changed)).select(ROW, "shard", "slot"), ROW)
     if not changed:
-        return same.drop("row_id")
+        return same.drop(ROW)
     rewritten = spark.read.schema(same.schema).parquet(folder)
-    return rewritten.select(same.columns).union(same).drop("row_id")
+    return rewritten.select(same.columns).union(same).drop(ROW)
 
 
 STAGES = [("quality", keep_good), ("near_duplicates", drop_near_duplicates),
