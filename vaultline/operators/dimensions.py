@@ -67,13 +67,15 @@ def scd2_rows(sat: DataFrame, key_cols: list[str], tracked: list[str]) -> DataFr
                .withColumn("is_current", F.col("expiry_date").isNull())
 
 
-def scd2_merge(candidates: DataFrame, existing: DataFrame | None, business_key: str, sk_col: str) -> DataFrame:
+def scd2_merge(candidates: DataFrame, existing: DataFrame | None, business_key: str, sk_col: str,
+               numbered: DataFrame | None = None) -> DataFrame:
     """Type 2 dimension state after a load.
 
     ``candidates`` are the type 2 rows recomputed from the satellite, all rows of each key among them. They
     replace the key's stored rows, so late and corrected versions leave no stale row behind. Rows already
     present (same key and effective date) keep their surrogate key; new ones get the next numbers ordered by
-    (effective_date, business key). Keys without candidates stay as they are.
+    (effective_date, business key). Keys without candidates stay as they are. If ``existing`` is only a part of the
+    dimension, ``numbered`` is the whole of it, whose highest number new rows continue.
     """
     order = ["effective_date", business_key]
     if existing is None:
@@ -82,6 +84,6 @@ def scd2_merge(candidates: DataFrame, existing: DataFrame | None, business_key:
     fresh = candidates.drop(sk_col)
     same = [business_key, "effective_date"]
     kept = fresh.join(known, same)
-    new = append_with_keys(fresh.join(known, same, "left_anti"), existing, order, sk_col)
+    new = append_with_keys(fresh.join(known, same, "left_anti"), existing if numbered is None else numbered, order, sk_col)
     untouched = existing.join(candidates.select(business_key).distinct(), business_key, "left_anti")
     return reduce(DataFrame.unionByName, [x.select(*existing.columns) for x in (untouched, kept, new)])

@@ -43,7 +43,7 @@ def gated_declaration_load(spark: SparkSession, source_dir: str, load_ts=DEFAULT
     """Load the accepted declaration rows, keep the others in quarantine, and tell the outcome of each declaration.
 
     Writes quarantine, staging, hub, satellite and a warning with the held count to ``warehouse``, by default a new
-    folder in the shared folder. Running again replaces the tables by equal ones.
+    folder in the shared folder. Running again replaces the tables by equal ones and logs its own warning.
     """
     store = TableStore(spark, warehouse or run_dir(spark, "gated_declaration_load", source_dir, uuid.uuid4()))
     source = Sources(spark, source_dir).monthly_declaration
@@ -55,9 +55,10 @@ def gated_declaration_load(spark: SparkSession, source_dir: str, load_ts=DEFAULT
     store.write("load_sat_declaration", vault.sat("declaration"))
     count = quarantined.count()
     now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    warning = [(1, batch_id, None, now, "Low", "gated_declaration_load", f"{count} declaration rows held back", None,
+    first = 1 + (store.read("etl_error_log").agg(F.max("error_id")).first()[0] or 0 if store.has("etl_error_log") else 0)
+    warning = [(first, batch_id, None, now, "Low", "gated_declaration_load", f"{count} declaration rows held back", None,
                 False, None, None, None)] if count else []
-    store.write("etl_error_log", spark.createDataFrame(warning, ETL_ERROR_LOG))
+    store.append("etl_error_log", spark.createDataFrame(warning, ETL_ERROR_LOG))
     return declaration_outcomes(staging.with_rule_breaks(source))
 
 

@@ -1,17 +1,19 @@
-"""End-to-end loads: the full load of every layer and the watermark-driven incremental load.
+"""The full load of every layer into one warehouse, again and again if need be.
 
 Each step writes one table to a ``TableStore`` and the next steps read the written table back, so
 lineage is cut at every layer boundary and a lost executor only recomputes the step it was in.
-A run keeps its own batch, step and error logs beside the tables. A step is complete when its
-table has a committed version; rerunning skips complete steps, and a failed step stops the steps
-that depend on it.
+A run keeps its own batch, step and error logs and its verdict beside the tables. It is known by its parameters:
+running it again skips the steps that it completed, while another run loads every table anew. A failed step stops
+the steps that depend on it. Tables by snapshot keep the rows of all other snapshots.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import threading
 import traceback
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from functools import reduce
@@ -20,19 +22,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaultline.functions.columns import ts
-from vaultline.operators import hubs as hub_ops
-from vaultline.operators import links as link_ops
-from vaultline.operators import satellites as sat_ops
 from vaultline.plans import business_vault as bv
 from vaultline.plans.model import (CODE_KINDS, DEFAULT_BATCH_ID, DEFAULT_LOAD_TS, DEFAULT_SNAPSHOT, HUBS, LINKS,
-                                   SATELLITE_TABLES, SATELLITES, Vault)
+                                   SATELLITE_TABLES, Vault)
 from vaultline.plans.star import Star
 from vaultline.plans.load_log import load_verdict_frame
 from vaultline.session import run_dir
-from vaultline.sources import staging, watermarks
+from vaultline.sources import staging
 from vaultline.sources.schemas import ETL_BATCH_LOG, ETL_ERROR_LOG, ETL_STEP_LOG, SOURCE_TABLES
-from vaultline.sources.store import TableStore
-from vaultline.sources.tables import Sources
+from vaultline.sources.store import TableStore, time_part
 
 # Steps submitted side by side once their inputs are written; each is a whole distributed job.
 STEP_PARALLELISM = 4
@@ -58,24 +56,32 @@ class RunLog:
     steps: list = field(default_factory=list)
     errors: list = field(default_factory=list)
 
-    def step(self, name, status, start, end, inserted, error=None):
+    def step(self, name, status, start, end, inserted, error=None, updated=0):
         sid = self.batch_id * 1000 + len(self.steps) + 1
-        self.steps.append((sid, self.batch_id, name, start, end, status, inserted, inserted, 0, 0, error, 0))
+        self.steps.append((sid, self.batch_id, name, start, end, status, inserted + updated, inserted, updated, 0, error, 0))
         if error:
             self.errors.append((self.batch_id * 1000 + len(self.errors) + 1, self.batch_id, sid, end, "High",
                                 name, error, None, False, None, None, None))
 
-    def close(self, status: str, totals: int):
+    def close(self, status: str, empty_tables: int = 0) -> str:
+        """Store the logs and the verdict on the run; returns the verdict."""
+        totals = [sum(s[i] or 0 for s in self.steps) for i in (6, 7, 8)]
         spark = self.store.spark
         end = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         failed = sum(1 for s in self.steps if s[5] == "Failed")
-        batch = [(self.batch_id, self.process_name, self.load_type, self.start, end, status, totals, totals, 0, 0,
+        batch = [(self.batch_id, self.process_name, self.load_type, self.start, end, status, *totals, 0,
                   failed, "vaultline", "spark")]
         self.store.append("etl_batch_log", spark.createDataFrame(batch, ETL_BATCH_LOG))
         if self.steps:
             self.store.append("etl_step_log", spark.createDataFrame(self.steps, ETL_STEP_LOG))
         if self.errors:
             self.store.append("etl_error_log", spark.createDataFrame(self.errors, ETL_ERROR_LOG))
+        own = [spark.createDataFrame(rows, schema) for rows, schema in (
+            (batch, ETL_BATCH_LOG), (self.steps, ETL_STEP_LOG), (self.errors, ETL_ERROR_LOG))]
+        verdict = load_verdict_frame(*own, self.batch_id, empty_tables).collect()
+        self.store.append("load_verdict", spark.createDataFrame(verdict, "batch_id long, batch_status string, failed_steps long, "
+                                                                "errors long, empty_tables long, verdict string"))
+        return verdict[0]["verdict"]
 
 
 def _next_batch_id(store: TableStore) -> int:
@@ -87,7 +93,7 @@ def _next_batch_id(store: TableStore) -> int:
 def full_load_steps(v: Vault, star: Star, load_ts, snapshot, batch_id) -> list[Step]:
     steps: list[Step] = []
     for t in SOURCE_TABLES:
-        steps.append(Step(f"stage_full_extract.{t}", "staging", (), lambda t=t: staging.stage_full(v.src[t], t, load_ts),
+        steps.append(Step(f"stage_full_extract.{t}", "staging", (), lambda t=t: staging.stage_full(v.table(t), t, load_ts),
                           ("source", t)))
     for name, d in HUBS.items():
         steps.append(Step(f"load_hub_{name}", "raw_vault", (f"stage_full_extract.{d.table}",),
@@ -160,17 +166,18 @@ class LoadResult:
     ledger: DataFrame
     batch_id: int
     status: str
+    verdict: str
     failed: list[str]
     skipped: list[str]
 
 
-def run_steps(spark: SparkSession, store: TableStore, steps: list[Step], v: Vault, star: Star,
-              log: RunLog, parallel: int = STEP_PARALLELISM) -> tuple[list[str], list[str]]:
+def run_steps(store: TableStore, steps: list[Step], v: Vault, star: Star, log: RunLog, run: str, snapshot,
+              parallel: int = STEP_PARALLELISM) -> tuple[list[str], list[str]]:
     """Run the steps in dependency order; steps whose inputs are all written run side by side.
 
     Independent steps (the hubs, the links, the satellites, the dimensions) are small jobs each, so
     submitting them together keeps the executors busy instead of waiting on one step at a time.
-    A committed step is skipped (resume), and a failed step stops every step that depends on it.
+    A step that ``run`` has completed before is skipped, and a failed step stops every step that depends on it.
     """
     failed: list[str] = []
     blocked: list[str] = []
@@ -186,9 +193,11 @@ def run_steps(spark: SparkSession, store: TableStore, steps: list[Step], v: Vaul
         start = now()
         try:
             df = step.build()
-            written = (store.replace_snapshot(step.name, df) if step.snapshot else store.write(step.name, df))
+            part = time_part(snapshot)
+            written = store.replace_parts(step.name, df, F.lit(part), [part]) if step.snapshot else store.write(step.name, df)
             _repoint(v, star, step.cache_key, written)
             rows = written.count()
+            store.mark(f"{run}/{step.name}")
             with lock:
                 log.step(step.name, "Success", start, now(), rows)
             return True
@@ -205,7 +214,7 @@ def run_steps(spark: SparkSession, store: TableStore, steps: list[Step], v: Vaul
         pending = [s for s in pending if s.name not in ready_names]
         to_run = []
         for step in ready:
-            if store.has(step.name):
+            if store.exists(f"{run}/{step.name}"):
                 _repoint(v, star, step.cache_key, store.read(step.name))
                 done.add(step.name)
             elif any(d in bad for d in step.deps):
@@ -233,29 +242,22 @@ def ledger_frame(store: TableStore, steps: list[Step]) -> DataFrame:
 
 
 def run_full_load(spark: SparkSession, source_dir: str, warehouse: str, load_ts=DEFAULT_LOAD_TS,
-                  snapshot=DEFAULT_SNAPSHOT, batch_id: int = DEFAULT_BATCH_ID,
-                  fail_steps: tuple[str, ...] = ()) -> LoadResult:
-    """Run (or resume) the full load into ``warehouse``. ``fail_steps`` forces named steps to fail,
-    to exercise recovery."""
+                  snapshot=DEFAULT_SNAPSHOT, batch_id: int = DEFAULT_BATCH_ID, landed_until=None) -> LoadResult:
+    """Run (or resume) the full load into ``warehouse``, of all source rows or of those landed by ``landed_until``."""
     store = TableStore(spark, warehouse)
     v = Vault(spark, source_dir, load_ts)
-    star = Star(v, batch_id)
+    if landed_until is not None:
+        v.overrides = {t: v.src[t].where(F.col("landed_at") <= ts(landed_until)) for t in SOURCE_TABLES}
+    star = Star(v, batch_id, store)
     steps = full_load_steps(v, star, load_ts, snapshot, batch_id)
-    for s in steps:
-        if s.name in fail_steps:
-            s.build = _failing(s.name)
+    run = "runs/" + hashlib.sha256(repr([str(x) for x in (load_ts, snapshot, batch_id, landed_until)]).encode()).hexdigest()[:16]
     log = RunLog(store, _next_batch_id(store), "full_reload", "FULL")
-    failed, blocked = run_steps(spark, store, steps, v, star, log)
+    failed, blocked = run_steps(store, steps, v, star, log, run, snapshot)
     status = "Failed" if failed else "Success"
-    total = sum(s[6] or 0 for s in log.steps)
-    log.close(status, total)
-    return LoadResult(ledger_frame(store, steps), log.batch_id, status, failed, blocked)
-
-
-def _failing(name):
-    def build():
-        raise RuntimeError(f"step {name} was made to fail")
-    return build
+    rows = ledger_frame(store, steps).collect()  # one for each table
+    verdict = log.close(status, sum(r["row_count"] == 0 for r in rows))
+    ledger = spark.createDataFrame(rows, "layer string, table_name string, row_count long")
+    return LoadResult(ledger, log.batch_id, status, verdict, failed, blocked)
 
 
 def full_load_run(spark: SparkSession, source_dir: str, load_ts=DEFAULT_LOAD_TS, snapshot=DEFAULT_SNAPSHOT,
@@ -269,200 +271,29 @@ def full_load_run(spark: SparkSession, source_dir: str, load_ts=DEFAULT_LOAD_TS,
     return run_full_load(spark, source_dir, wh, load_ts, snapshot).ledger
 
 
-# -- incremental ------------------------------------------------------------------------------
-
-SAT_TABLE_OF = {name: SATELLITE_TABLES[name] for name in
-                ("taxpayer", "officer", "owner", "declaration", "annual_declaration", "payment", "codes")}
-
-
-def _marks(wm: DataFrame, process_name) -> dict[str, str]:
-    """Low mark per source table (seven rows of metadata)."""
-    rows = watermarks.read_marks(wm, SOURCE_TABLES, process_name).collect()
-    return {r["table_name"]: r["low_mark"].strftime("%Y-%m-%d %H:%M:%S.%f") for r in rows}
-
-
-def run_incremental_load(spark: SparkSession, source_dir: str, warehouse: str, high, load_ts=DEFAULT_LOAD_TS,
-                         snapshot=DEFAULT_SNAPSHOT, process_name: str = watermarks.DEFAULT_PROCESS,
-                         batch_id: int = DEFAULT_BATCH_ID) -> LoadResult:
-    """Incremental load of the rows of each source table that landed in ``(watermark, high]``.
-
-    The first run into an empty warehouse builds the base state from the rows up to each table's
-    watermark. Hubs and links receive only absent keys, satellites merge the batch's change points
-    into their stored state and recompute only the keys the batch touched, business and star
-    tables are rebuilt for ``snapshot`` from the updated vault, and the watermarks advance to
-    ``high`` only for tables whose load succeeded.
-    """
-    store = TableStore(spark, warehouse)
-    src = Sources(spark, source_dir)
-    current_wm = store.read("state.watermarks") if store.has("state.watermarks") else src.etl_watermark
-    lows = _marks(current_wm, process_name)
-    log = RunLog(store, _next_batch_id(store), process_name, "INCREMENTAL")
-
-    def record(name, start, df):
-        log.step(name, "Success", start, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), df.count())
-
-    # Written last, so a base load that failed half-way begins again over what it left.
-    first = not store.has("state.base")
-    upto = {t: (ts(lows[t]) if first else None) for t in SOURCE_TABLES}
-    # batch rows of each table: first run = rows up to the watermark, later runs = (low, high]
-    batches = {}
-    for t in SOURCE_TABLES:
-        df = src[t]
-        if first:
-            batches[t] = df.where(F.coalesce(F.col("landed_at") <= upto[t], F.lit(True)))
-        else:
-            # By landing time: a change that lands late is older than the watermark, and still new to the vault.
-            batches[t] = staging.stage_incremental(df, t, lows[t], high, load_ts, "landed_at").drop(
-                "record_source", "load_dts")
-    if not first:
-        for t in SOURCE_TABLES:
-            start = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-            # A rerun after a failure replaces the window that the failed run staged.
-            other = ~((F.col("landed_at") > ts(lows[t])) & (F.col("landed_at") <= ts(high)))
-            kept = store.read(f"staging.{t}").where(F.coalesce(other, F.lit(True)))
-            store.write(f"staging.{t}", kept.unionByName(staging.stage_full(batches[t], t, load_ts)))
-            written = batches[t]
-            record(f"stage_incremental_extract.{t}", start, written)
-    else:
-        for t in SOURCE_TABLES:
-            store.write(f"staging.{t}", staging.stage_full(batches[t], t, load_ts))
-
-    batch_vault = Vault(spark, None, load_ts, sources={t: batches[t] for t in SOURCE_TABLES})
-    # key maps grow with every batch, so links resolve children whose parent arrived earlier
-    for name, table, idc, keyc in (("taxpayer", "taxpayer", "taxpayer_id", "tax_id"),
-                                   ("officer", "tax_officer", "officer_id", "officer_code")):
-        new_map = link_ops.key_map(batches[table], idc, keyc)
-        key = f"state.keymap.{name}"
-        m = store.append(key, new_map.join(store.read(key), ["_id", "_bk"], "left_anti") if store.has(key) else new_map)
-        batch_vault._cache[f"map:{name}"] = m
-    ok_tables = set(SOURCE_TABLES)
-    for name in list(HUBS) + ["codes"]:
-        start = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        key = f"state.hub.{name}"
-        cand = batch_vault.code_hubs() if name == "codes" else batch_vault.hub(name)
-        existing = store.read(key) if store.has(key) else None
-        new = hub_ops.new_hub_rows(cand, existing, ("hub", "hk") if name == "codes" else ("hk",))
-        store.append(key, new)
-        record(f"load_hub_{name}", start, new)
-    for name in LINKS:
-        start = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        key = f"state.link.{name}"
-        existing = store.read(key) if store.has(key) else None
-        new = link_ops.new_link_rows(batch_vault.link(name), existing)
-        store.append(key, new)
-        record(f"load_link_{name}", start, new)
-    for name, table in SAT_TABLE_OF.items():
-        start = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        spec = SATELLITES[name]
-        rows_df = batch_vault.sat_source(name)
-        rows = sat_ops.satellite_rows(rows_df, spec)
-        cp_key, sat_key = f"state.cp.{name}", f"state.sat.{name}"
-        if store.has(cp_key):
-            new_cp, new_sat = sat_ops.refresh_satellite(store.read(cp_key), rows, spec, store.read(sat_key))
-        else:
-            new_cp = sat_ops.change_points(rows, spec.attrs, spec.group_cols)
-            new_sat = None
-        cp_written = store.write(cp_key, new_cp)
-        if new_sat is None:
-            new_sat = sat_ops.versions_from_change_points(cp_written, spec.attrs, spec.group_cols)
-        written = store.write(sat_key, new_sat)
-        record(f"load_sat_{name}", start, written)
-
-    # vault as stored, then business vault and star for the snapshot
-    v = Vault(spark, None, load_ts, sources={t: store.read(f"staging.{t}") for t in SOURCE_TABLES})
-    for name in list(HUBS) + ["codes"]:
-        v._cache[f"hub:{name}"] = store.read(f"state.hub.{name}")
-    for kind in CODE_KINDS:
-        v._cache[f"hub:{kind}"] = store.read("state.hub.codes").where(F.col("hub") == kind).drop("hub")
-    for name in LINKS:
-        v._cache[f"link:{name}"] = store.read(f"state.link.{name}")
-    for name in SAT_TABLE_OF:
-        v._cache[f"sat:{name}"] = store.read(f"state.sat.{name}")
-    v._cache["map:taxpayer"] = store.read("state.keymap.taxpayer")
-    v._cache["map:officer"] = store.read("state.keymap.officer")
-    star = Star(v, batch_id)
-    derived = [("pit_taxpayer", lambda: bv.build_pit_for(v, "taxpayer", snapshot, batch_id)),
-               ("pit_declaration", lambda: bv.build_pit_for(v, "declaration", snapshot, batch_id)),
-               ("pit_payment", lambda: bv.build_pit_for(v, "payment", snapshot, batch_id)),
-               ("bridge_taxpayer_owner", lambda: bv.bridge_frame(v, snapshot)),
-               ("compliance_score", lambda: bv.compliance_frame(v, snapshot)),
-               ("monthly_metrics", lambda: bv.metrics_frame(v, snapshot))]
-    for name, build in derived:
-        start = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        record(name, start, store.replace_snapshot(f"star.{name}", build()))
-    from vaultline.operators import dimensions as dims
-    for kind in CODE_KINDS:
-        start = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        key = f"star.dim_{kind}"
-        fresh = star.code_dimension(kind)
-        if store.has(key):
-            attrs = ["hk", f"{kind}_name", f"{kind}_description", "is_active"]
-            fresh = dims.scd1_merge(fresh.drop(f"{kind}_sk", "batch_id"), store.read(key), f"{kind}_id", attrs,
-                                    f"{kind}_sk", batch_id)
-        star._cache[f"dim:{kind}"] = store.write(key, fresh)
-        record(f"dim_{kind}", start, star._cache[f"dim:{kind}"])
-    for name, key_col, sk in (("taxpayer", "tax_id", "taxpayer_sk"), ("officer", "officer_code", "officer_sk")):
-        start = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        key = f"star.dim_{name}"
-        fresh = star.dim_taxpayer() if name == "taxpayer" else star.dim_officer()
-        if store.has(key):
-            old = store.read(key)
-            fresh = dims.scd2_merge(fresh, old, key_col, sk)
-        star._cache[f"dim:{name}"] = store.write(key, fresh)
-        record(f"dim_{name}", start, star._cache[f"dim:{name}"])
-    for name, col in (("payment_method", "payment_method"), ("status", "status_code")):
-        start = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        key = f"star.dim_{name}"
-        fresh = star.dim_payment_method() if name == "payment_method" else star.dim_status()
-        if store.has(key):
-            old = store.read(key)
-            fresh = dims.value_dimension(fresh.select(col), old, col, f"{name}_sk")
-        star._cache[f"dim:{name}"] = store.write(key, fresh)
-        record(f"dim_{name}", start, star._cache[f"dim:{name}"])
-    for name, build in (("fact_monthly_declaration", star.fact_monthly_declaration), ("fact_payment", star.fact_payment),
-                        ("fact_monthly_snapshot", star.fact_monthly_snapshot),
-                        ("fact_declaration_lifecycle", star.fact_declaration_lifecycle)):
-        start = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        record(name, start, store.replace_snapshot(f"star.{name}", build(snapshot)))
-
-    # watermarks advance only for the tables loaded, and only now that their loads succeeded
-    wm = current_wm
-    new_high = high if not first else None
-    if new_high is not None:
-        wm = watermarks.advance_marks(wm, [(process_name, t, str(new_high)) for t in sorted(ok_tables)], load_ts)
-    store.write("state.watermarks", wm)
-    if first:
-        store.write("state.base", spark.range(1).select(F.lit(load_ts).alias("loaded")))
-    log.close("Success", sum(s[6] or 0 for s in log.steps))
-    ledger = _incremental_ledger(store, log.batch_id)
-    return LoadResult(ledger, log.batch_id, "Success", [], [])
-
-
-def _incremental_ledger(store: TableStore, batch_id: int) -> DataFrame:
-    """Per table of the warehouse: its layer and current row count."""
-    names = [n for n in store.list_dir("") if store.has(n) and not n.startswith("etl_")]
-    parts = []
-    for n in names:
-        layer = ("staging" if n.startswith("staging.") else "raw_vault" if n.startswith("state.")
-                 else "star" if n.startswith("star.dim") or n.startswith("star.fact") else "business_vault")
-        parts.append(store.read(n).agg(F.count(F.lit(1)).cast("bigint").alias("row_count"))
-                     .select(F.lit(layer).alias("layer"), F.lit(n).alias("table_name"), "row_count",
-                             F.lit(batch_id).cast("bigint").alias("batch_id")))
-    return reduce(lambda a, b: a.unionByName(b), parts)
+#: Tables that keep rows of every snapshot, with the amount that sums them up.
+SNAPSHOT_TABLES = {
+    "pit_taxpayer": None, "pit_declaration": None, "pit_payment": None, "bridge_taxpayer_owner": None,
+    "compliance_score": None, "monthly_metrics": "total_gross", "fact_monthly_declaration": "gross_revenue",
+    "fact_payment": "payment_amount", "fact_monthly_snapshot": "total_gross_revenue", "fact_declaration_lifecycle": None}
+YEARLY = tuple(f"{year}-01-01 00:00:00" for year in (2022, 2023, 2024, 2025))
 
 
-def incremental_load_run(spark: SparkSession, source_dir: str, high="2024-07-01 00:00:00", load_ts=DEFAULT_LOAD_TS,
-                         snapshot=DEFAULT_SNAPSHOT, warehouse: str | None = None) -> DataFrame:
-    """Incremental load from the watermarks up to ``high``; returns the warehouse ledger.
+def snapshot_load_series(spark: SparkSession, source_dir: str, snapshots=YEARLY, load_ts=DEFAULT_LOAD_TS,
+                         warehouse: str | None = None) -> DataFrame:
+    """Load everything landed by each snapshot in turn into one warehouse that keeps the rows of all snapshots.
 
-    Into a fresh warehouse it first loads each table up to its watermark, then applies the
-    changes after it, so the result exercises both the base load and the increment.
+    Returns rows and amounts of each snapshot and table, as stored after the last load. Without a ``warehouse`` a new
+    folder in the shared folder is used; with one, loads that it completed before are skipped.
     """
-    wh = warehouse or run_dir(spark, "incremental_load", source_dir, high, load_ts, snapshot)
-    store = TableStore(spark, wh)
-    if not store.has("state.base"):
-        run_incremental_load(spark, source_dir, wh, high, load_ts, snapshot)
-    if not store.has("state.applied") or store.read("state.applied").where(F.col("high") == ts(high)).isEmpty():
-        run_incremental_load(spark, source_dir, wh, high, load_ts, snapshot)
-        store.append("state.applied", spark.range(1).select(ts(high).alias("high")))
-    return _incremental_ledger(store, _next_batch_id(store) - 1)
+    store = TableStore(spark, warehouse or run_dir(spark, "snapshot_load_series", source_dir, uuid.uuid4()))
+    for snapshot in snapshots:
+        done = run_full_load(spark, source_dir, store.root, load_ts, snapshot, landed_until=snapshot)
+        if done.failed:
+            raise RuntimeError(f"the load of {snapshot} failed in {', '.join(done.failed)}; its error log tells why")
+    return reduce(DataFrame.unionByName, [
+        store.read(table, [time_part(snapshot)]).agg(
+            F.count(F.lit(1)).alias("row_count"),
+            (F.sum(amount) if amount else F.lit(None)).cast("decimal(28,2)").alias("amount"))
+        .select(ts(snapshot).alias("snapshot_date"), F.lit(table).alias("table_name"), "row_count", "amount")
+        for snapshot in snapshots for table, amount in SNAPSHOT_TABLES.items()])

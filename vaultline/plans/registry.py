@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from vaultline.plans import business_vault, checks, gated_load, ingest, load_log, loads, raw_vault, reports, star
+from vaultline.plans import business_vault, checks, gated_load, increments, ingest, load_log, loads
+from vaultline.plans import raw_vault, reports, star
 from vaultline.streaming import vault_stream
 
 JOBS = {
@@ -22,7 +23,9 @@ JOBS = {
     "collapse_change_batch": raw_vault.collapse_change_batch,
     "quarantine_declarations": ingest.quarantine_declarations,
     "full_load_run": loads.full_load_run,
-    "incremental_load_run": loads.incremental_load_run,
+    "snapshot_load_series": loads.snapshot_load_series,
+    "incremental_load_series": increments.incremental_load_series,
+    "incremental_load_run": increments.incremental_load_run,
     "stream_vault_ingest": vault_stream.stream_vault_ingest,
     "batch_step_rollup": load_log.batch_step_rollup,
     "process_performance": load_log.process_performance,

@@ -15,6 +15,7 @@ from vaultline.functions.hashing import canon, hash_key
 from vaultline.operators import dimensions as dims
 from vaultline.plans import business_vault as bv
 from vaultline.plans.model import DEFAULT_BATCH_ID, DEFAULT_SNAPSHOT, Vault
+from vaultline.sources.store import TableStore
 
 TAXPAYER_TRACKED = ["legal_business_name", "trading_name", "registration_date", "estimated_annual_revenue", "is_active"]
 OFFICER_TRACKED = ["first_name", "last_name", "department", "is_active"]
@@ -25,13 +26,20 @@ def _missing_member(col: str, what: str):
 
 
 class Star:
-    """Dimensions and facts of one load, memoised within a job."""
+    """Dimensions and facts of one load, memoised within a job.
 
-    def __init__(self, vault: Vault, batch_id: int = DEFAULT_BATCH_ID):
+    With a ``store``, dimensions continue the ones stored there, so that surrogate keys keep naming the same member.
+    """
+
+    def __init__(self, vault: Vault, batch_id: int = DEFAULT_BATCH_ID, store: TableStore | None = None):
         self.v = vault
         self.batch_id = batch_id
+        self.store = store
         self._cache: dict[str, DataFrame] = {}
 
+    def _stored(self, name: str) -> DataFrame | None:
+        return self.store.read(name) if self.store and self.store.has(name) else None
+
     def _memo(self, key, build):
         if key not in self._cache:
             self._cache[key] = build()
@@ -48,7 +56,7 @@ class Star:
                 F.col("code_name").alias(f"{kind}_name"),
                 F.col("code_description").alias(f"{kind}_description"), "is_active")
             attrs = ["hk", f"{kind}_name", f"{kind}_description", "is_active"]
-            out = dims.scd1_merge(src, None, f"{kind}_id", attrs, f"{kind}_sk", self.batch_id)
+            out = dims.scd1_merge(src, self._stored(f"dim_{kind}"), f"{kind}_id", attrs, f"{kind}_sk", self.batch_id)
             return out.select(f"{kind}_sk", f"{kind}_id", *attrs, "batch_id")
         return self._memo(f"dim:{kind}", build)
 
@@ -58,7 +66,7 @@ class Star:
             hub = self.v.hub("taxpayer").select("hk", F.col("business_key").alias("tax_id"))
             sat = self.v.sat("taxpayer").join(hub, "hk", "inner")
             rows = dims.scd2_rows(sat, ["tax_id"], TAXPAYER_TRACKED)
-            out = dims.scd2_merge(rows, None, "tax_id", "taxpayer_sk")
+            out = dims.scd2_merge(rows, self._stored("dim_taxpayer"), "tax_id", "taxpayer_sk")
             return out.select("taxpayer_sk", "tax_id", "hk", *TAXPAYER_TRACKED,
                               "effective_date", "expiry_date", "is_current")
         return self._memo("dim:taxpayer", build)
@@ -68,7 +76,7 @@ class Star:
             hub = self.v.hub("officer").select("hk", F.col("business_key").alias("officer_code"))
             sat = self.v.sat("officer").join(hub, "hk", "inner")
             rows = dims.scd2_rows(sat, ["officer_code"], OFFICER_TRACKED)
-            out = dims.scd2_merge(rows, None, "officer_code", "officer_sk")
+            out = dims.scd2_merge(rows, self._stored("dim_officer"), "officer_code", "officer_sk")
             return out.select("officer_sk", "officer_code", "hk", *OFFICER_TRACKED,
                               "effective_date", "expiry_date", "is_current")
         return self._memo("dim:officer", build)
@@ -77,7 +85,7 @@ class Star:
     def dim_payment_method(self) -> DataFrame:
         def build():
             vals = self.v.current_sat("payment").select(trimmed_upper("payment_method").alias("payment_method"))
-            return dims.value_dimension(vals, None, "payment_method", "payment_method_sk")
+            return dims.value_dimension(vals, self._stored("dim_payment_method"), "payment_method", "payment_method_sk")
         return self._memo("dim:payment_method", build)
 
     def dim_status(self) -> DataFrame:
@@ -85,7 +93,7 @@ class Star:
             vals = (self.v.current_sat("declaration").select(trimmed_upper("status").alias("status_code"))
                     .unionByName(self.v.current_sat("annual_declaration").select(trimmed_upper("status").alias("status_code")))
                     .unionByName(self.v.current_sat("payment").select(trimmed_upper("status").alias("status_code"))))
-            return dims.value_dimension(vals, None, "status_code", "status_sk")
+            return dims.value_dimension(vals, self._stored("dim_status"), "status_code", "status_sk")
         return self._memo("dim:status", build)
 
     # -- lookups ------------------------------------------------------------------------------------

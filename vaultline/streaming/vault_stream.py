@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from vaultline.operators import hubs as hub_ops
 from vaultline.operators import satellites as sat_ops
+from vaultline.plans.increments import absent, merge_versions
 from vaultline.plans.model import DEFAULT_LOAD_TS, SATELLITES
 from vaultline.session import run_dir
 from vaultline.sources.schemas import RECORD_SOURCES, TAXPAYER
@@ -29,19 +30,11 @@ HUB, CP, SAT = "hub_taxpayer", "sat_taxpayer_change_points", "sat_taxpayer"
 
 
 def apply_taxpayer_batch(store: TableStore, batch: DataFrame, load_ts) -> None:
-    """Apply one landed batch of taxpayer rows to the stored hub and satellite."""
+    """Apply one landed batch of taxpayer rows to the stored hub and satellite; only the buckets it touches are written."""
     spec = SATELLITES["taxpayer"]
-    cand = hub_ops.hub_candidates(batch, "tax_id", RECORD_SOURCES["taxpayer"], load_ts)
-    existing_hub = store.read(HUB) if store.has(HUB) else None
-    store.append(HUB, hub_ops.new_hub_rows(cand, existing_hub))
-    rows = sat_ops.satellite_rows(batch, spec)
-    if store.has(CP):
-        new_cp, new_sat = sat_ops.refresh_satellite(store.read(CP), rows, spec, store.read(SAT))
-        store.write(CP, new_cp)
-    else:
-        cp = store.write(CP, sat_ops.change_points(rows, spec.attrs))
-        new_sat = sat_ops.versions_from_change_points(cp, spec.attrs)
-    store.write(SAT, new_sat)
+    keys = hub_ops.hub_candidates(batch, "tax_id", RECORD_SOURCES["taxpayer"], load_ts)
+    store.append(HUB, absent(keys, store.read(HUB) if store.has(HUB) else None, ("hk",)))
+    merge_versions(store, sat_ops.satellite_rows(batch, spec), spec, CP, SAT)
 
 
 def run_stream(spark: SparkSession, stream: DataFrame, warehouse: str, checkpoint: str, load_ts=DEFAULT_LOAD_TS,
