@@ -18,8 +18,9 @@ def components(edges: DataFrame) -> DataFrame:
     """
     by_node = Window.partitionBy("a").orderBy("b")
     smallest = F.first("b").over(by_node.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    edges = settled(edges)
     nodes = edges.select(F.col("a").alias("node")).union(edges.select("b")).distinct()
-    links = settled(edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")))
+    links = edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
     state = None
     while True:
         both = links.select(F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b"))))
