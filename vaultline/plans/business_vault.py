@@ -110,17 +110,20 @@ def compliance_score(spark: SparkSession, source_dir: str, snapshot=DEFAULT_SNAP
     return compliance_frame(Vault(spark, source_dir), snapshot)
 
 
-def score_report(v: Vault, snapshot) -> DataFrame:
-    s = compliance_scores(v, snapshot)
-    names = in_force_at(v.sat("taxpayer"), snapshot).select(F.col("hk").alias("taxpayer_hk"), "legal_business_name")
-    return s.join(names, "taxpayer_hk", "left").select(
-        F.col("business_key").alias("tax_id"), "legal_business_name",
-        round_half_up_1(F.col("filing_rate")).alias("filing_rate"),
-        round_half_up_1(F.col("payment_rate")).alias("payment_rate"),
-        round_half_up_1(F.col("score")).alias("score"),
+def rated(scores: DataFrame) -> DataFrame:
+    """Scores as reports show them: rates and score with one decimal, and the risk band of the exact score."""
+    return scores.select(
+        "tax_id", *[round_half_up_1(F.col(c)).alias(c) for c in ("filing_rate", "payment_rate", "score")],
         "penalty_count", risk_band(F.col("score")).alias("risk_band"))
 
 
+def score_report(v: Vault, snapshot) -> DataFrame:
+    names = in_force_at(v.sat("taxpayer"), snapshot).join(v.hub("taxpayer"), "hk").select(
+        F.col("business_key").alias("tax_id"), "legal_business_name")
+    return rated(compliance_frame(v, snapshot)).join(names, "tax_id", "left").select(
+        "tax_id", "legal_business_name", "filing_rate", "payment_rate", "score", "penalty_count", "risk_band")
+
+
 def compliance_score_report(spark: SparkSession, source_dir: str, snapshot=DEFAULT_SNAPSHOT) -> DataFrame:
     """The compliance officers' list: score per taxpayer, current name and risk band."""
     return score_report(Vault(spark, source_dir), snapshot)

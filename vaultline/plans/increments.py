@@ -29,6 +29,7 @@ from vaultline.plans.loads import STEP_PARALLELISM, YEARLY, RunLog, _next_batch_
 from vaultline.plans.model import (CODE_KINDS, DEFAULT_BATCH_ID, DEFAULT_LOAD_TS, DEFAULT_SNAPSHOT, HUBS, LINKS,
                                    SATELLITE_TABLES, SATELLITES, Vault)
 from vaultline.plans.star import OFFICER_TRACKED, TAXPAYER_TRACKED, Star
+from vaultline.plans.stored import SATELLITE_NAMES, stored_vault
 from vaultline.session import run_dir, written_once
 from vaultline.sources import staging, watermarks
 from vaultline.sources.schemas import ETL_WATERMARK, SOURCE_TABLES
@@ -37,7 +38,6 @@ from vaultline.sources.tables import Sources
 
 #: Parts of a stored satellite. An increment's cost grows with the buckets it touches, not with the history.
 BUCKETS = 32
-SATELLITE_NAMES = (*HUBS, "codes")
 #: Parents that children name by their source id: source table, id and business key.
 PARENTS = {"taxpayer": ("taxpayer", "taxpayer_id", "tax_id"), "officer": ("tax_officer", "officer_id", "officer_code")}
 DIMENSIONS = {"taxpayer": ("tax_id", "taxpayer_sk", TAXPAYER_TRACKED), "officer": ("officer_code", "officer_sk", OFFICER_TRACKED)}
@@ -274,21 +274,6 @@ def incremental_load_series(spark: SparkSession, source_dir: str, highs=YEARLY,
 
 # -- the nightly load: vault, business vault and star ---------------------------------------------
 
-def stored_vault(store: TableStore, load_ts=DEFAULT_LOAD_TS) -> Vault:
-    """The vault that a full load or increments have stored, read as it is."""
-    def staged(table: str) -> DataFrame:
-        full = f"stage_full_extract.{table}"
-        return store.read(full if store.has(full) else f"staging.{table}")
-
-    vault = Vault(store.spark, None, load_ts, sources={t: staged(t) for t in SOURCE_TABLES})
-    codes = store.read("load_hub_codes")
-    vault._cache.update({f"hub:{n}": store.read(f"load_hub_{n}") for n in HUBS} | {"hub:codes": codes}
-                        | {f"hub:{kind}": codes.where(F.col("hub") == kind).drop("hub") for kind in CODE_KINDS}
-                        | {f"link:{n}": store.read(f"load_link_{n}") for n in LINKS}
-                        | {f"sat:{n}": store.read(f"load_sat_{n}") for n in SATELLITE_NAMES})
-    return vault
-
-
 def refresh_marts(store: TableStore, snapshot, batch_id: int, load_ts, log: RunLog) -> None:
     """Build the business vault and the star for ``snapshot`` from the stored vault."""
     vault = stored_vault(store, load_ts)

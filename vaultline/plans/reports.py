@@ -15,6 +15,8 @@ from vaultline.functions.hashing import canon, hash_key
 from vaultline.plans import business_vault as bv
 from vaultline.plans.model import DEFAULT_SNAPSHOT, Vault
 from vaultline.plans.star import Star
+from vaultline.plans.stored import StoredStar, stored_vault
+from vaultline.sources.store import TableStore
 
 DEC28 = T.DecimalType(28, 2)
 DEFAULT_TAX_ID = "TX00000100000"
@@ -26,6 +28,11 @@ def with_share(grouped: DataFrame, count_col: str, whole: DataFrame, whole_col:
             .withColumn(out, percent(F.col(count_col), F.col("_whole"))).drop("_whole"))
 
 
+def _star(spark: SparkSession, source_dir: str, warehouse: str | None) -> Star:
+    """The star stored in ``warehouse``, or one built from the feeds."""
+    return StoredStar(TableStore(spark, warehouse)) if warehouse else Star(Vault(spark, source_dir))
+
+
 # -- star-schema dashboards ---------------------------------------------------------------------
 
 def dashboard_frame(star: Star, tax_id: str, snapshot) -> DataFrame:
@@ -49,15 +56,18 @@ def dashboard_frame(star: Star, tax_id: str, snapshot) -> DataFrame:
 
 
 def declaration_dashboard(spark: SparkSession, source_dir: str, tax_id: str = DEFAULT_TAX_ID,
-                          snapshot=DEFAULT_SNAPSHOT) -> DataFrame:
-    """First twelve declaration periods of one taxpayer with status, amounts, paid and coverage."""
-    return dashboard_frame(Star(Vault(spark, source_dir)), tax_id, snapshot)
+                          snapshot=DEFAULT_SNAPSHOT, warehouse: str | None = None) -> DataFrame:
+    """First twelve declaration periods of one taxpayer with status, amounts, paid and coverage.
+
+    With a ``warehouse`` that a load wrote for ``snapshot``, its star is read instead of the feeds.
+    """
+    return dashboard_frame(_star(spark, source_dir, warehouse), tax_id, snapshot)
 
 
 def executive_summary_frame(star: Star, snapshot) -> DataFrame:
     dim = star.dim_taxpayer()
     current = dim.where("is_current").select("tax_id", "legal_business_name")
-    scores = bv.score_report(star.v, snapshot).drop("legal_business_name")
+    scores = bv.rated(star.scores(snapshot))
     facts = (star.fact_monthly_declaration(snapshot).join(dim.select("taxpayer_sk", "tax_id"), "taxpayer_sk", "inner")
              .groupBy("tax_id").agg(F.countDistinct("declaration_id").alias("total_declarations"),
                                     F.sum("gross_revenue").cast(DEC28).alias("total_revenue"),
@@ -69,9 +79,13 @@ def executive_summary_frame(star: Star, snapshot) -> DataFrame:
                       "total_revenue", "total_tax")
 
 
-def taxpayer_executive_summary(spark: SparkSession, source_dir: str, snapshot=DEFAULT_SNAPSHOT) -> DataFrame:
-    """One line per current taxpayer: score, risk band, declaration count, revenue and tax."""
-    return executive_summary_frame(Star(Vault(spark, source_dir)), snapshot)
+def taxpayer_executive_summary(spark: SparkSession, source_dir: str, snapshot=DEFAULT_SNAPSHOT,
+                               warehouse: str | None = None) -> DataFrame:
+    """One line per current taxpayer: score, risk band, declaration count, revenue and tax.
+
+    With a ``warehouse`` that a load wrote for ``snapshot``, its star is read instead of the feeds.
+    """
+    return executive_summary_frame(_star(spark, source_dir, warehouse), snapshot)
 
 
 def revenue_trends_frame(star: Star, snapshot) -> DataFrame:
@@ -105,14 +119,17 @@ def revenue_trends_raw_frame(v: Vault, star: Star) -> DataFrame:
         F.coalesce(F.sum("_paid"), F.lit(0)).cast(DEC28).alias("paid"))
 
 
-def revenue_trends(spark: SparkSession, source_dir: str, snapshot=DEFAULT_SNAPSHOT) -> DataFrame:
-    """Declared gross revenue, tax and payments per year and month across all taxpayers (star)."""
-    return revenue_trends_frame(Star(Vault(spark, source_dir)), snapshot)
+def revenue_trends(spark: SparkSession, source_dir: str, snapshot=DEFAULT_SNAPSHOT, warehouse: str | None = None) -> DataFrame:
+    """Declared gross revenue, tax and payments per year and month across all taxpayers (star).
+
+    With a ``warehouse`` that a load wrote for ``snapshot``, its star is read instead of the feeds.
+    """
+    return revenue_trends_frame(_star(spark, source_dir, warehouse), snapshot)
 
 
-def revenue_trends_raw_vault(spark: SparkSession, source_dir: str) -> DataFrame:
+def revenue_trends_raw_vault(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
     """Revenue trends answered from the raw vault (links and current satellites) instead of the star."""
-    v = Vault(spark, source_dir)
+    v = stored_vault(TableStore(spark, warehouse)) if warehouse else Vault(spark, source_dir)
     return revenue_trends_raw_frame(v, Star(v))
 
 

@@ -132,6 +132,10 @@ class Star:
                 F.col("_linked.declaration_id").alias("_did")).withColumn("declaration_hk", hash_key("_did")).drop("_did")
         return self._memo("map:payment_references", build)
 
+    def scores(self, snapshot) -> DataFrame:
+        """Compliance score of every taxpayer at ``snapshot``."""
+        return bv.compliance_frame(self.v, snapshot)
+
     # -- facts --------------------------------------------------------------------------------------
     def fact_monthly_declaration(self, snapshot) -> DataFrame:
         v = self.v
