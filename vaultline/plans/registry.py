@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from vaultline.plans import business_vault, checks, gated_load, increments, ingest, load_log, loads
-from vaultline.plans import raw_vault, reports, star, stored_audit
+from vaultline.plans import raw_vault, reports, score_history, star, stored_audit
 from vaultline.streaming import vault_stream
 
 JOBS = {
@@ -24,6 +24,7 @@ JOBS = {
     "quarantine_declarations": ingest.quarantine_declarations,
     "full_load_run": loads.full_load_run,
     "stored_vault_audit": stored_audit.stored_vault_audit,
+    "risk_band_migration": score_history.risk_band_migration,
     "snapshot_load_series": loads.snapshot_load_series,
     "incremental_load_series": increments.incremental_load_series,
     "incremental_load_run": increments.incremental_load_run,
