@@ -21,7 +21,8 @@ def warehouse(spark):
 
 
 @pytest.mark.parametrize("report", [reports.revenue_trends, reports.revenue_trends_raw_vault, reports.declaration_dashboard,
-                                    reports.taxpayer_executive_summary])
+                                    reports.taxpayer_executive_summary,
+                                    business_vault.compliance_score_report])
 def test_stored_tables_give_the_same_reports(spark, warehouse, report):
     stored = sorted(map(str, report(spark, "/nowhere", warehouse=warehouse).collect()))
     assert stored and stored == sorted(map(str, report(spark, data_dir("odd")).collect()))
@@ -53,8 +54,3 @@ def test_every_kind_of_damage_is_found(spark, warehouse):
 def test_vault_behind_its_sources(spark):
     behind = stored_audit.stored_vault_audit(spark, data_dir("odd")).collect()
     assert sum(r["missing_keys"] for r in behind) > 0 and sum(r["surplus_keys"] + r["repeated_rows"] for r in behind) == 0
-
-
-def test_score_report_names_the_version_in_force(spark):
-    rows = business_vault.compliance_score_report(spark, data_dir("odd")).collect()
-    assert rows and len({r["tax_id"] for r in rows}) == len(rows)

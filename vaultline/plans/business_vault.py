@@ -11,6 +11,7 @@ from vaultline.operators import business as biz
 from vaultline.operators.satellites import in_force_at
 from vaultline.plans.model import DEFAULT_BATCH_ID, DEFAULT_SNAPSHOT, Vault
 from vaultline.session import run_dir
+from vaultline.sources.store import TableStore, time_part
 
 
 def _pit(spark, source_dir, sat_name, snapshot, batch_id):
@@ -117,16 +118,27 @@ def rated(scores: DataFrame) -> DataFrame:
         "penalty_count", risk_band(F.col("score")).alias("risk_band"))
 
 
-def score_report(v: Vault, snapshot) -> DataFrame:
-    names = in_force_at(v.sat("taxpayer"), snapshot).join(v.hub("taxpayer"), "hk").select(
-        F.col("business_key").alias("tax_id"), "legal_business_name")
-    return rated(compliance_frame(v, snapshot)).join(names, "tax_id", "left").select(
+def _named(scores: DataFrame, versions: DataFrame, hub: DataFrame) -> DataFrame:
+    """The score report from scores and the taxpayer versions in force then."""
+    names = versions.select("hk", "legal_business_name").join(hub.select("hk", F.col("business_key").alias("tax_id")), "hk")
+    return rated(scores).join(names, "tax_id", "left").select(
         "tax_id", "legal_business_name", "filing_rate", "payment_rate", "score", "penalty_count", "risk_band")
 
 
-def compliance_score_report(spark: SparkSession, source_dir: str, snapshot=DEFAULT_SNAPSHOT) -> DataFrame:
-    """The compliance officers' list: score per taxpayer, current name and risk band."""
-    return score_report(Vault(spark, source_dir), snapshot)
+def compliance_score_report(spark: SparkSession, source_dir: str, snapshot=DEFAULT_SNAPSHOT,
+                            warehouse: str | None = None) -> DataFrame:
+    """The compliance officers' list: score per taxpayer, current name and risk band.
+
+    With a ``warehouse`` that a load wrote for ``snapshot``, its tables are read instead of the feeds, and the
+    point-in-time table leads to the names.
+    """
+    if not warehouse:
+        v = Vault(spark, source_dir)
+        return _named(compliance_frame(v, snapshot), in_force_at(v.sat("taxpayer"), snapshot), v.hub("taxpayer"))
+    store, parts = TableStore(spark, warehouse), [time_part(snapshot)]
+    then = store.read("pit_taxpayer", parts).select("hk", F.col("sat_load_date").alias("load_date"))
+    return _named(store.read("compliance_score", parts), store.read("load_sat_taxpayer").join(then, ["hk", "load_date"]),
+                  store.read("load_hub_taxpayer"))
 
 
 def monthly_metrics_frame(v: Vault, snapshot) -> DataFrame:
