@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from vaultline.functions.columns import ts
 from vaultline.functions.hashing import canon, hash_key
@@ -17,13 +16,6 @@ from vaultline.functions.hashing import canon, hash_key
 HUB_COLUMNS = ("hk", "business_key", "load_date", "record_source")
 
 
-def empty_hub(spark, extra: tuple[str, ...] = ()) -> DataFrame:
-    fields = [T.StructField(c, T.StringType()) for c in extra]
-    fields += [T.StructField("hk", T.StringType()), T.StructField("business_key", T.StringType()),
-               T.StructField("load_date", T.TimestampType()), T.StructField("record_source", T.StringType())]
-    return spark.createDataFrame([], T.StructType(fields))
-
-
 def hub_candidates(staged: DataFrame, key: str | Column, record_source: str | Column, load_ts) -> DataFrame:
     """Distinct canonical keys of ``staged`` as hub rows; NULL and blank keys are left out.
 
@@ -46,9 +38,3 @@ def new_hub_rows(candidates: DataFrame, existing: DataFrame | None, by: tuple[st
     if existing is None:
         return candidates
     return candidates.join(existing.select(*by), list(by), "left_anti")
-
-
-def load_hub(staged: DataFrame, key: str | Column, record_source: str, load_ts,
-             existing: DataFrame | None = None) -> DataFrame:
-    """Rows to append to the hub for one staged source."""
-    return new_hub_rows(hub_candidates(staged, key, record_source, load_ts), existing)

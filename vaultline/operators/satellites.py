@@ -121,10 +121,6 @@ def build_satellite(df: DataFrame, spec: SatelliteSpec, hk: Column | None = None
     return versions_from_change_points(change_points(rows, spec.attrs, spec.group_cols), spec.attrs, spec.group_cols)
 
 
-def satellite_change_points(df: DataFrame, spec: SatelliteSpec, hk: Column | None = None) -> DataFrame:
-    return change_points(satellite_rows(df, spec, hk), spec.attrs, spec.group_cols)
-
-
 def current_versions(sat: DataFrame) -> DataFrame:
     """The version in force now: NULL end date."""
     return sat.where(F.col("end_date").isNull())

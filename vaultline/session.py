@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import hashlib
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -77,12 +76,3 @@ def run_dir(spark: SparkSession, job: str, *params) -> str:
     """A stable folder for one job and parameter set, so a rerun finds what an earlier run wrote."""
     digest = hashlib.sha256(repr((job,) + tuple(str(p) for p in params)).encode()).hexdigest()[:16]
     return f"{shared_dir(spark)}/vaultline/{job}-{digest}"
-
-
-def local_path(path: str) -> str | None:
-    """The local file path for a ``file:`` or plain path, None for other file systems."""
-    if path.startswith("file:"):
-        return path[len("file:"):].replace("///", "/", 1) if path.startswith("file:///") else path[5:]
-    if "://" in path:
-        return None
-    return os.path.abspath(path)
