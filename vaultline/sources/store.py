@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import re
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -55,8 +56,8 @@ class TableStore:
 
     # -- layers --------------------------------------------------------------------------------
     def _entries(self, name: str) -> list[tuple[int, str]]:
-        found = [e[2:].split("-") for e in self.list_dir(name) if e.startswith("v=")]
-        return sorted((int(number), kind) for number, kind in found)
+        found = [re.fullmatch(r"v=(\d+)-(\w+)", e) for e in self.list_dir(name)]
+        return sorted((int(m[1]), m[2]) for m in found if m)
 
     def _layers(self, name: str) -> list[tuple[str, str]]:
         """Folder and kind of the complete layers that make up the table, newest first."""
