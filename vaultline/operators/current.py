@@ -46,3 +46,14 @@ def newest_per_key(df: DataFrame, keys: list[Column], order: tuple[str, ...] = (
 def current_rows(df: DataFrame, table: str) -> DataFrame:
     """Current source rows of one feed; rows with a NULL key are one group per NULL key value."""
     return newest_per_key(df, record_key_columns(table))
+
+
+def newest_values(rows: DataFrame, keys: list[str], order: tuple[str, ...] = ("updated_date", "landed_at")) -> DataFrame:
+    """The newest row per key by ``order``; of rows tied on all of it, each column's greatest non-null value.
+
+    Select the needed columns first: all are carried through the shuffle.
+    """
+    values = [c for c in rows.columns if c not in (*keys, *order)]
+    tied = rows.groupBy(*keys, *order).agg(*[F.max(c).alias(c) for c in values])
+    newest = tied.groupBy(*keys).agg(F.max_by(F.struct(*order, *values), F.struct(*order)).alias("_new"))
+    return newest.select(*keys, *[F.col(f"_new.{c}").alias(c) for c in (*order, *values)])

@@ -1,14 +1,16 @@
-"""Loading monthly declarations behind a gate: rows that break a source rule never reach the vault."""
+"""Loads behind a gate: rows that break a source rule, or lack a parent, never reach the vault."""
 
 from __future__ import annotations
 
 import datetime as dt
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vaultline.plans.model import DEFAULT_BATCH_ID, DEFAULT_LOAD_TS, Vault
+from vaultline.plans.loads import run_full_load
+from vaultline.plans.model import CODE_KINDS, DEFAULT_BATCH_ID, DEFAULT_LOAD_TS, DEFAULT_SNAPSHOT, Vault, code_rows
 from vaultline.session import run_dir
 from vaultline.sources import staging
 from vaultline.sources.schemas import ETL_ERROR_LOG
@@ -62,6 +64,61 @@ def gated_declaration_load(spark: SparkSession, source_dir: str, load_ts=DEFAULT
     return declaration_outcomes(staging.with_rule_breaks(source))
 
 
+#: Columns that name a parent, with the table (or the kind of code) and the column that hold it; parents come first.
+PARENTS = {
+    "tax_code": {}, "tax_officer": {},
+    "taxpayer": {"category_id": ("category", "code_id"), "structure_id": ("structure", "code_id")},
+    "taxpayer_owner": {"taxpayer_id": ("taxpayer", "taxpayer_id")},
+    "monthly_declaration": {"taxpayer_id": ("taxpayer", "taxpayer_id"), "officer_id": ("tax_officer", "officer_id")},
+    "annual_declaration": {"taxpayer_id": ("taxpayer", "taxpayer_id"), "officer_id": ("tax_officer", "officer_id")},
+    "tax_payment": {"taxpayer_id": ("taxpayer", "taxpayer_id"), "declaration_id": ("monthly_declaration", "declaration_id"),
+                    "annual_declaration_id": ("annual_declaration", "annual_declaration_id")}}
+
+
+def gate(store: TableStore, source: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Judge the rows of every source table and return the accepted ones; ``quarantine`` keeps the others with reasons.
+
+    Tables come after their parents, so a row is held if all rows of a parent are, however far up the cause lies.
+    """
+    accepted, held = {}, []
+    for table, parents in PARENTS.items():
+        rows, columns, breaks = source[table], source[table].columns, staging.rule_breaks(table)
+        missing = F.lit(False)
+        for column, (parent, key) in parents.items():
+            codes = parent in CODE_KINDS
+            known = code_rows(accepted["tax_code"]).where(F.col("hub") == parent) if codes else accepted[parent]
+            found = f"_{column}"
+            rows = rows.join(known.select(F.col(key).alias(found)).distinct(), F.col(column) == F.col(found), "left")
+            missing |= F.col(column).isNotNull() & F.col(found).isNull()
+        judged = rows.select(*columns, staging.reasons([*breaks, ("missing_parent", missing)]).alias("reasons"))
+        store.write(f"gate.{table}", judged, F.when(F.size("reasons") == 0, "accepted").otherwise("held"))
+        accepted[table] = store.read(f"gate.{table}", ["accepted"]).drop("reasons")
+        held.append(store.read(f"gate.{table}", ["held"]).select(
+            F.lit(table).alias("table_name"), F.col(columns[0] if table != "tax_code" else "code_id").cast("long").alias("record_id"),
+            "updated_date", "landed_at", "reasons"))
+    store.write("quarantine", reduce(DataFrame.unionByName, held), F.col("table_name"))
+    return accepted
+
+
+def gated_full_load(spark: SparkSession, source_dir: str, load_ts=DEFAULT_LOAD_TS, snapshot=DEFAULT_SNAPSHOT,
+                    warehouse: str | None = None) -> DataFrame:
+    """Full load of accepted rows only; returns every row held back, with the rules that it breaks.
+
+    The number of held rows of each table goes to the error log as a warning. Every run judges all source rows anew, so a
+    row is loaded once its parent is accepted. A run over unchanged rows into the same ``warehouse`` loads nothing.
+    """
+    store = TableStore(spark, warehouse or run_dir(spark, "gated_full_load", source_dir, uuid.uuid4()))
+    accepted = gate(store, {t: Sources(spark, source_dir)[t] for t in PARENTS})
+    quarantine = store.read("quarantine")
+    held = {r["table_name"]: f"{r['count']} rows held back" for r in quarantine.groupBy("table_name").count().collect()}
+    content = [tuple(rows.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*rows.columns).cast("decimal(20,0)"))).first())
+               for rows in accepted.values()]
+    done = run_full_load(spark, None, store.root, load_ts, snapshot, sources=accepted, content=repr(content), warnings=held)
+    if done.failed:
+        raise RuntimeError(f"the load failed in {', '.join(done.failed)}; the error log in {store.root} tells why")
+    return quarantine
+
+
 def revenue_by_category(declarations: DataFrame, links: DataFrame, taxpayers: DataFrame) -> DataFrame:
     """Declared revenue and tax per year and category: the one held when filing beside today's.
 

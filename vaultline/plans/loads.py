@@ -63,6 +63,11 @@ class RunLog:
             self.errors.append((self.batch_id * 1000 + len(self.errors) + 1, self.batch_id, sid, end, "High",
                                 name, error, None, False, None, None, None))
 
+    def warn(self, source: str, message: str) -> None:
+        """Log something that needs attention but doesn't stop the run."""
+        self.errors.append((self.batch_id * 1000 + len(self.errors) + 1, self.batch_id, None, self.start, "Low", source, message,
+                            None, False, None, None, None))
+
     def close(self, status: str, empty_tables: int = 0) -> str:
         """Store the logs and the verdict on the run; returns the verdict."""
         totals = [sum(s[i] or 0 for s in self.steps) for i in (6, 7, 8)]
@@ -149,6 +154,15 @@ def full_load_steps(v: Vault, star: Star, load_ts, snapshot, batch_id) -> list[S
     return steps
 
 
+def with_inputs(steps: list[Step], names: set[str]) -> list[Step]:
+    """The steps of the given names and all steps that they depend on."""
+    by_name, wanted, open_names = {s.name: s for s in steps}, set(), set(names)
+    while open_names:
+        wanted |= open_names
+        open_names = {d for name in open_names for d in by_name[name].deps} - wanted
+    return [s for s in steps if s.name in wanted]
+
+
 def _repoint(v: Vault, star: Star, key: tuple[str, str] | None, df: DataFrame) -> None:
     if key is None:
         return
@@ -241,17 +255,27 @@ def ledger_frame(store: TableStore, steps: list[Step]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), parts)
 
 
-def run_full_load(spark: SparkSession, source_dir: str, warehouse: str, load_ts=DEFAULT_LOAD_TS,
-                  snapshot=DEFAULT_SNAPSHOT, batch_id: int = DEFAULT_BATCH_ID, landed_until=None) -> LoadResult:
-    """Run (or resume) the full load into ``warehouse``, of all source rows or of those landed by ``landed_until``."""
+def run_full_load(spark: SparkSession, source_dir: str | None, warehouse: str, load_ts=DEFAULT_LOAD_TS,
+                  snapshot=DEFAULT_SNAPSHOT, batch_id: int = DEFAULT_BATCH_ID, landed_until=None, tables: set[str] | None = None,
+                  sources: dict[str, DataFrame] | None = None, content: str = "", warnings: dict[str, str] | None = None) -> LoadResult:
+    """Run (or resume) the full load into ``warehouse``, of all source rows or of those landed by ``landed_until``.
+
+    ``tables`` limits the load to some tables and their inputs. ``sources`` replaces the feeds; ``content`` then tells one
+    content from another, so that changed rows make a new run. ``warnings`` (source to message) go to the error log.
+    """
     store = TableStore(spark, warehouse)
-    v = Vault(spark, source_dir, load_ts)
+    v = Vault(spark, source_dir, load_ts, sources)
     if landed_until is not None:
-        v.overrides = {t: v.src[t].where(F.col("landed_at") <= ts(landed_until)) for t in SOURCE_TABLES}
+        v.overrides = {t: v.table(t).where(F.col("landed_at") <= ts(landed_until)) for t in SOURCE_TABLES}
     star = Star(v, batch_id, store)
     steps = full_load_steps(v, star, load_ts, snapshot, batch_id)
-    run = "runs/" + hashlib.sha256(repr([str(x) for x in (load_ts, snapshot, batch_id, landed_until)]).encode()).hexdigest()[:16]
+    if tables is not None:
+        steps = with_inputs(steps, tables)
+    known_by = [str(x) for x in (load_ts, snapshot, batch_id, landed_until)] + ([content] if content else [])
+    run = "runs/" + hashlib.sha256(repr(known_by).encode()).hexdigest()[:16]
     log = RunLog(store, _next_batch_id(store), "full_reload", "FULL")
+    for source, message in (warnings or {}).items():
+        log.warn(source, message)
     failed, blocked = run_steps(store, steps, v, star, log, run, snapshot)
     status = "Failed" if failed else "Success"
     rows = ledger_frame(store, steps).collect()  # one for each table

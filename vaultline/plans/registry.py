@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from vaultline.plans import business_vault, checks, gated_load, increments, ingest, load_log, loads
-from vaultline.plans import raw_vault, reports, score_history, star, stored_audit
+from vaultline.plans import business_vault, checks, debts, gated_load, increments, ingest, load_log, loads
+from vaultline.plans import raw_vault, reports, restatement, revenue_cube, score_history, star, stored_audit
 from vaultline.streaming import vault_stream
 
 JOBS = {
@@ -14,6 +14,11 @@ JOBS = {
     "bridge_taxpayer_owner": business_vault.bridge_taxpayer_owner,
     "compliance_score": business_vault.compliance_score,
     "monthly_metrics": business_vault.monthly_metrics,
+    "restate_monthly_metrics": restatement.restate_monthly_metrics,
+    "open_tax_balances": debts.open_tax_balances,
+    "declaration_processing_times": debts.declaration_processing_times,
+    "revenue_cube": revenue_cube.revenue_cube,
+    "gated_full_load": gated_load.gated_full_load,
     "compliance_score_report": business_vault.compliance_score_report,
     "stage_full_extract": ingest.stage_full_extract,
     "stage_incremental_extract": ingest.stage_incremental_extract,

@@ -153,9 +153,12 @@ class TableStore:
             self._write_layer(name, _PARTS, df, part, names)
         return self.read(name, names)
 
+    def parts(self, name: str) -> set[str]:
+        """The names of the parts that the table has; none if it doesn't exist."""
+        return set().union(*(self._parts_of(folder) for folder, _ in self._layers(name)))
+
     def _without(self, name: str, parts: list[str]) -> DataFrame:
-        every = set().union(*(self._parts_of(folder) for folder, _ in self._layers(name)))
-        return self.read(name, sorted(every - set(parts)))
+        return self.read(name, sorted(self.parts(name) - set(parts)))
 
     def last_written(self, name: str) -> DataFrame:
         """The rows of the newest layer; counting them reads only file footers."""
