@@ -18,7 +18,9 @@ from vaultline.operators.current import RECORD_KEYS, record_key_columns
 from vaultline.plans.model import ALL_HUBS, CODE_KINDS, DEFAULT_LOAD_TS, DEFAULT_SNAPSHOT, HUBS, Vault, code_rows
 from vaultline.functions.hashing import canon
 from vaultline.plans.star import Star
+from vaultline.session import run_dir
 from vaultline.sources.schemas import SOURCE_TABLES
+from vaultline.sources.store import TableStore
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -129,15 +131,25 @@ ORPHAN_RELATIONSHIPS = (
 
 
 def orphan_counts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Current child rows whose non-null parent reference matches no parent row."""
+    """Current child rows whose non-null parent reference matches no parent row.
+
+    References and parents of all relationships meet in one shuffle, each id once with its counts.
+    """
     v = Vault(spark, source_dir)
-    rows = []
-    for child, col, parent, pcol in ORPHAN_RELATIONSHIPS:
-        refs = v.current_source(child).select(F.col(col).alias("_ref")).where(F.col("_ref").isNotNull())
-        parents = v.table(parent).select(F.col(pcol).alias("_ref")).where(F.col("_ref").isNotNull()).distinct()
-        rows.append(refs.join(parents, "_ref", "left_anti").agg(F.count(F.lit(1)).alias("orphans"))
-                    .select(F.lit(f"{child}.{col}").alias("relationship"), "orphans"))
-    return _union(rows)
+    names = [f"{child}.{column}" for child, column, _, _ in ORPHAN_RELATIONSHIPS]
+    tagged = []
+    for table in dict.fromkeys(child for child, *_ in ORPHAN_RELATIONSHIPS):
+        own = [(i, column, parent) for i, (child, column, parent, _) in enumerate(ORPHAN_RELATIONSHIPS) if child == table]
+        references = F.array(*[F.struct(F.lit(parent).alias("parent"), F.col(column).cast("long").alias("id"), F.lit(i).alias("from"))
+                               for i, column, parent in own])
+        tagged.append(v.current_source(table, *[column for _, column, _ in own]).select(F.inline(references)))
+    for parent, key in dict.fromkeys((parent, key) for *_, parent, key in ORPHAN_RELATIONSHIPS):
+        tagged.append(v.table(parent).select(F.lit(parent).alias("parent"), F.col(key).cast("long").alias("id"), F.lit(-1).alias("from")))
+    each = _union(tagged).where("id is not null").groupBy("parent", "id").agg(
+        F.bool_or(F.col("from") == -1).alias("known"), *[F.count_if(F.col("from") == i).alias(f"n{i}") for i in range(len(names))])
+    found = each.where(~F.col("known")).agg(*[F.coalesce(F.sum(f"n{i}"), F.lit(0)).alias(f"n{i}") for i in range(len(names))])
+    return found.select(F.inline(F.array(*[F.struct(F.lit(name).alias("relationship"), F.col(f"n{i}").alias("orphans"))
+                                           for i, name in enumerate(names)])))
 
 
 CRITICAL_COLUMNS = (("taxpayer", ("tax_id", "legal_business_name", "category_id")),
@@ -151,7 +163,7 @@ def critical_null_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     v = Vault(spark, source_dir)
     rows = []
     for table, cols in CRITICAL_COLUMNS:
-        agg = v.current_source(table).agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in cols])
+        agg = v.current_source(table, *cols).agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in cols])
         stack = ", ".join(f"'{table}.{c}', `{c}`" for c in cols)
         rows.append(agg.select(F.expr(f"stack({len(cols)}, {stack}) AS (column_name, null_count)")))
     return _union(rows)
@@ -238,8 +250,10 @@ def out_of(c: str, lo, hi) -> F.Column:
 def source_rule_violations(spark: SparkSession, source_dir: str) -> DataFrame:
     """Violations of the source system's integrity rules, counted over current rows."""
     v = Vault(spark, source_dir)
-    md, ad = v.current_source("monthly_declaration"), v.current_source("annual_declaration")
-    pay, own = v.current_source("tax_payment"), v.current_source("taxpayer_owner")
+    md = v.current_source("monthly_declaration", "declaration_month", "declaration_year", *_AMOUNT_COLS)
+    ad = v.current_source("annual_declaration", "declaration_year", *_AMOUNT_COLS)
+    pay = v.current_source("tax_payment", "payment_amount", "declaration_id", "annual_declaration_id")
+    own = v.current_source("taxpayer_owner", "ownership_percentage")
     m = md.agg(F.count_if(out_of("declaration_month", 1, 12)).alias("month_range"),
                F.count_if(out_of("declaration_year", 1900, 2100)).alias("_y"),
                F.count_if(_any_negative()).alias("_neg"), F.count_if(_total_mismatch()).alias("_tot"))
@@ -272,29 +286,38 @@ DEFAULT_RULES = (
 )
 
 
+def violations(rows: DataFrame, conditions: list[str]) -> list[int | None]:
+    """How many rows break each condition, counted in one scan; None for a condition that can't be evaluated.
+
+    If the scan fails, each half of the conditions is tried on its own until those at fault stand alone.
+    """
+    try:
+        return list(rows.agg(*[F.count_if(~F.coalesce(F.expr(c), F.lit(False))).alias(f"n{i}") for i, c in enumerate(conditions)]).first())
+    except PySparkException:
+        half = len(conditions) // 2
+        return violations(rows, conditions[:half]) + violations(rows, conditions[half:]) if half else [None]
+
+
 def evaluate_rules(tables: dict[str, DataFrame], rules) -> DataFrame:
-    """Evaluate rules given as data; each becomes one aggregate row. A rule that cannot be evaluated
-    (unknown table or invalid condition) reports NULL actual and fails, without stopping the others."""
+    """Evaluate rules given as data, all rules of a table together. A rule that cannot be evaluated (unknown table or
+    invalid condition) reports NULL actual and fails, without stopping the others."""
     spark = next(iter(tables.values())).sparkSession
-    schema = T.StructType([T.StructField("rule_name", T.StringType()), T.StructField("severity", T.StringType()),
-                           T.StructField("expected_violations", T.LongType()), T.StructField("actual", T.LongType())])
-    rows = []
-    for name, table, condition, expected, severity in rules:
-        try:
-            df = tables[table]
-            cond = F.expr(condition)
-            agg = df.agg(F.count_if(~F.coalesce(cond, F.lit(False))).cast("bigint").alias("actual"))
-            # One number for each rule, counted on its own: a cast or division that fails stops no other rule.
-            agg = spark.createDataFrame([(agg.first()[0],)], "actual bigint")
-        except (KeyError, PySparkException):
-            agg = spark.createDataFrame([(None,)], "actual bigint")
-        rows.append(agg.select(F.lit(name).alias("rule_name"), F.lit(severity).alias("severity"),
-                               F.lit(int(expected)).cast("bigint").alias("expected_violations"), "actual"))
-    out = _union(rows) if rows else spark.createDataFrame([], schema)
+    rules, actual = list(rules), {}
+    for table in {rule[1] for rule in rules} & set(tables):
+        own = [i for i, rule in enumerate(rules) if rule[1] == table]
+        actual |= zip(own, violations(tables[table], [rules[i][2] for i in own]))
+    rows = [(name, severity, int(expected), actual.get(i)) for i, (name, _, _, expected, severity) in enumerate(rules)]
+    out = spark.createDataFrame(rows, "rule_name string, severity string, expected_violations long, actual long")
     return out.withColumn("passed", F.coalesce(F.col("actual") <= F.col("expected_violations"), F.lit(False)))
 
 
-def declarative_rule_checks(spark: SparkSession, source_dir: str, rules=DEFAULT_RULES) -> DataFrame:
-    """Data-quality rules supplied as data, evaluated against all rows of their table."""
+def declarative_rule_checks(spark: SparkSession, source_dir: str, rules=DEFAULT_RULES, warehouse: str | None = None) -> DataFrame:
+    """Data-quality rules supplied as data, evaluated against all rows of their table.
+
+    The results are added to the table ``rule_results`` of ``warehouse``, by default that of a folder for this source.
+    """
     v = Vault(spark, source_dir)
-    return evaluate_rules({t: v.table(t) for t in SOURCE_TABLES}, rules)
+    results = evaluate_rules({t: v.table(t) for t in SOURCE_TABLES}, rules)
+    store = TableStore(spark, warehouse or run_dir(spark, "declarative_rule_checks", source_dir))
+    store.append("rule_results", results.withColumn("checked_at", F.current_timestamp()))
+    return results

@@ -17,7 +17,7 @@ from vaultline.functions.hashing import canon, hash_key
 from vaultline.operators import hubs as hub_ops
 from vaultline.operators import links as link_ops
 from vaultline.operators import satellites as sat_ops
-from vaultline.operators.current import current_rows
+from vaultline.operators.current import RECORD_KEYS, current_rows
 from vaultline.sources.schemas import RECORD_SOURCES
 from vaultline.sources.tables import Sources
 
@@ -201,8 +201,13 @@ class Vault:
         return self._memo(f"cur:{name}", lambda: sat_ops.current_versions(self.sat(name)))
 
     # -- current source rows ----------------------------------------------------------------
-    def current_source(self, table: str) -> DataFrame:
-        return self._memo(f"src:{table}", lambda: current_rows(self.table(table), table))
+    def current_source(self, table: str, *columns: str) -> DataFrame:
+        """Current source rows; name the ``columns`` needed, so that only they are read and shuffled."""
+        def build():
+            rows = self.table(table)
+            kept = {*columns, *RECORD_KEYS[table], "updated_date", "landed_at"}
+            return current_rows(rows.select(*[c for c in rows.columns if c in kept]) if columns else rows, table)
+        return self._memo(f"src:{table}:{','.join(columns)}", build)
 
 
 def status_code(c) -> "F.Column":
