@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 
 from vaultline.functions.columns import percent, trimmed_upper, ts
 from vaultline.functions.hashing import canon, hash_key
+from vaultline.operators.current import RECORD_KEYS
 from vaultline.plans import business_vault as bv
 from vaultline.plans.model import DEFAULT_SNAPSHOT, Vault
 from vaultline.plans.star import Star
@@ -158,8 +159,8 @@ def raw_vault_entity_counts(spark: SparkSession, source_dir: str, tax_id: str =
 def category_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
     """Current taxpayers per category with share and estimated revenue statistics."""
     v = Vault(spark, source_dir)
-    tp = v.current_source("taxpayer")
-    cats = (v.current_source("tax_code").where(trimmed_upper("code_kind") == "CATEGORY")
+    tp = v.current_source("taxpayer", "category_id", "estimated_annual_revenue")
+    cats = (v.current_source("tax_code", "code_name").where(trimmed_upper("code_kind") == "CATEGORY")
             .select(F.col("code_id").alias("_cid"), F.col("code_name").alias("category_name")))
     g = (tp.join(cats, tp["category_id"] == cats["_cid"], "left").groupBy("category_name")
          .agg(F.count(F.lit(1)).alias("taxpayer_count"),
@@ -174,18 +175,19 @@ def category_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
 def yearly_declaration_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per declaration year: declarations, taxpayers, share of the taxpayer population, amount."""
     v = Vault(spark, source_dir)
-    md = v.current_source("monthly_declaration")
+    md = v.current_source("monthly_declaration", "declaration_year", "taxpayer_id", "total_amount")
     g = md.groupBy("declaration_year").agg(
         F.count(F.lit(1)).alias("declarations"), F.countDistinct("taxpayer_id").alias("taxpayers"),
         F.sum("total_amount").cast(DEC28).alias("total_amount"))
-    whole = v.current_source("taxpayer").agg(F.countDistinct("taxpayer_id").alias("n"))
+    whole = v.current_source("taxpayer", "taxpayer_id").agg(F.countDistinct("taxpayer_id").alias("n"))
     return with_share(g, "taxpayers", whole, "n", "coverage_pct").select(
         "declaration_year", "declarations", "taxpayers", "coverage_pct", "total_amount")
 
 
 def monthly_declaration_distribution(spark: SparkSession, source_dir: str, year: int = 2023) -> DataFrame:
     """Within one year, declarations, taxpayers, total amount and average tax per month."""
-    md = Vault(spark, source_dir).current_source("monthly_declaration").where(F.col("declaration_year") == year)
+    md = Vault(spark, source_dir).current_source("monthly_declaration", "declaration_year", "declaration_month", "taxpayer_id",
+                                                 "total_amount", "tax_amount").where(F.col("declaration_year") == year)
     return md.groupBy("declaration_month").agg(
         F.count(F.lit(1)).alias("declarations"), F.countDistinct("taxpayer_id").alias("taxpayers"),
         F.sum("total_amount").cast(DEC28).alias("total_amount"),
@@ -205,7 +207,7 @@ def payment_method_distribution(spark: SparkSession, source_dir: str) -> DataFra
 
 def declaration_status_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
     """Current monthly declarations per canonical status with share."""
-    md = Vault(spark, source_dir).current_source("monthly_declaration")
+    md = Vault(spark, source_dir).current_source("monthly_declaration", "status")
     g = md.groupBy(trimmed_upper("status").alias("status")).agg(F.count(F.lit(1)).alias("declaration_count"))
     whole = md.agg(F.count(F.lit(1)).alias("n"))
     return with_share(g, "declaration_count", whole, "n")
@@ -226,7 +228,7 @@ def revenue_band(c) -> F.Column:
 
 def revenue_band_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
     """Current taxpayers per estimated-revenue band with share and the band's lowest value."""
-    tp = Vault(spark, source_dir).current_source("taxpayer")
+    tp = Vault(spark, source_dir).current_source("taxpayer", "estimated_annual_revenue")
     g = tp.groupBy(revenue_band(F.col("estimated_annual_revenue")).alias("revenue_band")).agg(
         F.count(F.lit(1)).alias("taxpayer_count"), F.min("estimated_annual_revenue").alias("min_revenue"))
     whole = tp.agg(F.count(F.lit(1)).alias("n"))
@@ -236,10 +238,11 @@ def revenue_band_distribution(spark: SparkSession, source_dir: str) -> DataFrame
 def source_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """One row of headline figures over the current source rows."""
     v = Vault(spark, source_dir)
-    md, ad, pay = (v.current_source(t) for t in ("monthly_declaration", "annual_declaration", "tax_payment"))
+    md = v.current_source("monthly_declaration", "declaration_year", "declaration_month", "total_amount")
+    ad, pay = v.current_source("annual_declaration", "total_amount"), v.current_source("tax_payment", "status", "payment_amount")
 
     def n(table, alias):
-        return v.current_source(table).agg(F.count(F.lit(1)).alias(alias))
+        return v.current_source(table, *RECORD_KEYS[table]).agg(F.count(F.lit(1)).alias(alias))
     declared = (md.select("total_amount").unionByName(ad.select("total_amount"))
                 .agg(F.sum("total_amount").cast(DEC28).alias("total_declared")))
     paid = (pay.where(trimmed_upper("status") == "COMPLETED")
