@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaultline.functions.columns import ts
+from vaultline.functions.hashing import hash_key, packed
 from vaultline.operators import dimensions as dims
 from vaultline.operators import links as link_ops
 from vaultline.operators import satellites as sat_ops
@@ -43,7 +44,7 @@ PARENTS = {"taxpayer": ("taxpayer", "taxpayer_id", "tax_id"), "officer": ("tax_o
 DIMENSIONS = {"taxpayer": ("tax_id", "taxpayer_sk", TAXPAYER_TRACKED), "officer": ("officer_code", "officer_sk", OFFICER_TRACKED)}
 
 
-def bucket(hk: str = "hk") -> Column:
+def bucket(hk: str | Column = "hk") -> Column:
     return F.pmod(F.xxhash64(hk), F.lit(BUCKETS))
 
 
@@ -54,25 +55,29 @@ def absent(rows: DataFrame, stored: DataFrame | None, keys: tuple[str, ...]) ->
     """
     if stored is None:
         return rows
-    known = stored.select(*keys).join(rows.select(*keys), list(keys), "left_semi")
-    return rows.join(known, list(keys), "left_anti")
+    short = [packed(k).alias(k) if k.endswith("hk") else F.col(k) for k in keys]
+    known = stored.select(*short).join(rows.select(*short), list(keys), "left_semi").toDF(*[f"_{k}" for k in keys])
+    same = [(packed(k) if k.endswith("hk") else F.col(k)) == F.col(f"_{k}") for k in keys]
+    return rows.join(known, reduce(lambda a, b: a & b, same), "left_anti")
 
 
 def merge_versions(store: TableStore, rows: DataFrame, spec: sat_ops.SatelliteSpec, state: str,
                    table: str) -> tuple[DataFrame | None, DataFrame, list[int]]:
-    """Merge landed rows into the stored change points ``state`` and the satellite ``table``.
+    """Merge landed source rows into the stored states ``state`` and the satellite ``table``.
 
     Only the buckets that the rows touch are read and replaced. Returns their versions before (None in a new table) and
     after, and their numbers.
     """
-    points = written_once(sat_ops.change_points(rows, spec.attrs, spec.group_cols))
-    touched = [r[0] for r in points.select(bucket()).distinct().collect()]
+    states, number = written_once(sat_ops.landed_states(rows, spec)), bucket(hash_key("business_key"))
+    touched = [r[0] for r in states.select(number).distinct().collect()]
     before = store.read(table, touched) if store.has(table) else None
     if store.has(state):
-        points = sat_ops.merge_change_points(store.read(state, touched), points, group_cols=spec.group_cols)
-    points = store.replace_parts(state, points, bucket(), touched)
-    versions = sat_ops.versions_from_change_points(points, spec.attrs, spec.group_cols)
-    return before, store.replace_parts(table, versions, bucket(), touched), touched
+        states = sat_ops.merge_states(store.read(state, touched), states, spec, number)
+    else:
+        states = states.repartition(number)
+    states = store.replace_parts(state, states, number, touched, together=True)
+    versions = sat_ops.versions_from_states(states, spec, number)
+    return before, store.replace_parts(table, versions, bucket(), touched, together=True), touched
 
 
 class Increment:
@@ -111,16 +116,17 @@ class Increment:
     def add_versions(self, name: str) -> tuple[int, int]:
         """Merge the rows into the satellite and, if it has one, the type 2 dimension; counts new and changed versions."""
         spec = SATELLITES[name]
-        rows = sat_ops.satellite_rows(self.vault.sat_source(name), spec)
-        before, versions, touched = merge_versions(self.store, rows, spec, f"state.points.{name}", f"load_sat_{name}")
+        before, versions, touched = merge_versions(self.store, self.vault.sat_source(name), spec, f"state.landed.{name}", f"load_sat_{name}")
         if name in DIMENSIONS:
             self._refresh_dimension(name, versions, touched)
         if before is None:
             return versions.count(), 0
         keys = [*spec.group_cols, "hk", "load_date"]
-        old = before.select(*keys, F.col("end_date").alias("_end"), F.col("hash_diff").alias("_hash"), F.lit(True).alias("_old"))
+        new, old = (x.select(*spec.group_cols, packed("hk").alias("hk"), "load_date", "end_date", packed("hash_diff").alias("hash_diff"))
+                    for x in (versions, before))
+        old = old.select(*keys, F.col("end_date").alias("_end"), F.col("hash_diff").alias("_hash"), F.lit(True).alias("_old"))
         same = F.col("end_date").eqNullSafe(F.col("_end")) & (F.col("hash_diff") == F.col("_hash"))
-        return tuple(versions.join(old, keys, "left").agg(
+        return tuple(new.join(old, keys, "left").agg(
             F.count_if(F.col("_old").isNull()), F.count_if(F.col("_old") & ~same)).first())
 
     def _refresh_dimension(self, name: str, versions: DataFrame, touched: list[int]) -> None:
@@ -298,6 +304,7 @@ def refresh_marts(store: TableStore, snapshot, batch_id: int, load_ts, log: RunL
         by_snapshot("bridge_taxpayer_owner", lambda: bv.bridge_frame(vault, snapshot)),
         by_snapshot("compliance_score", lambda: bv.compliance_frame(vault, snapshot)),
         by_snapshot("monthly_metrics", lambda: bv.metrics_frame(vault, snapshot))])
+    star._cache[f"metrics:{snapshot}"] = store.read("monthly_metrics", [part])
     Increment.run_stage(log, [by_snapshot(name, lambda name=name: getattr(star, name)(snapshot)) for name in (
         "fact_monthly_declaration", "fact_payment", "fact_monthly_snapshot", "fact_declaration_lifecycle")])
 

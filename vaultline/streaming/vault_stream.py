@@ -34,7 +34,7 @@ def apply_taxpayer_batch(store: TableStore, batch: DataFrame, load_ts) -> None:
     spec = SATELLITES["taxpayer"]
     keys = hub_ops.hub_candidates(batch, "tax_id", RECORD_SOURCES["taxpayer"], load_ts)
     store.append(HUB, absent(keys, store.read(HUB) if store.has(HUB) else None, ("hk",)))
-    merge_versions(store, sat_ops.satellite_rows(batch, spec), spec, CP, SAT)
+    merge_versions(store, batch, spec, CP, SAT)
 
 
 def run_stream(spark: SparkSession, stream: DataFrame, warehouse: str, checkpoint: str, load_ts=DEFAULT_LOAD_TS,
