@@ -55,13 +55,7 @@ def place_in_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     """
     docs = docs.drop("shard", "slot")
     placed = settled(shards.reshard(docs, shards.shard_by_source(F.col("source"), 12), SHARDS, ROW))
-    folder = f"{shared_dir(spark)}/shards-{uuid.uuid4().hex}"
-    changed = shards.write_changed_shards(docs, placed, folder, SHARDS, ROW)
-    same = docs.join(placed.where(~F.col("shard").isin(changed)).select(ROW, "shard", "slot"), ROW)
-    if not changed:
-        return same.drop(ROW)
-    rewritten = spark.read.schema(same.schema).parquet(folder)
-    return rewritten.select(same.columns).union(same).drop(ROW)
+    return shards.move_documents(docs, placed, SHARDS, ROW).drop(ROW)
 
 
 STAGES = [("quality", keep_good), ("near_duplicates", drop_near_duplicates),

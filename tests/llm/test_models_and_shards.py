@@ -6,6 +6,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from vaultline.llm import language, quality, rules, shards
+from vaultline.llm.running import settled
 
 DOCS = "doc_id long, text string, lang string, score string"
 
@@ -66,3 +67,14 @@ def test_rewritten_and_untouched_shards_hold_every_document_once(spark, scratch_
     untouched = docs.where(~F.col("lang").cast("int").isin(changed))
     assert changed == [0, 1] and {r["shard"]: r["count"] for r in written.groupBy("shard").count().collect()} == {0: 20, 1: 20}
     assert sorted(map(str, written.select(docs.columns).union(untouched).collect())) == sorted(map(str, docs.collect()))
+
+
+def test_moved_documents_with_repeated_keys_are_read_from_their_new_shards(spark):
+    rows = [(i // 2, "x" * (i % 7), str(i % 3), None) for i in range(60)] + [(None, None, "0", None)] * 2
+    docs = spark.createDataFrame(rows, DOCS).withColumn("row", F.monotonically_increasing_id())
+    placed = settled(shards.reshard(docs, F.col("lang"), 5, row="row"))
+    moved = shards.move_documents(docs, placed, 5, "row")
+    assert sorted(map(str, moved.select(docs.columns).collect())) == sorted(map(str, docs.collect()))
+    assert {tuple(r) for r in moved.select("row", "shard", "slot").collect()} == {
+        tuple(r) for r in placed.select("row", "shard", "slot").collect()}
+    assert any("/shards-" in path for path in moved.inputFiles())

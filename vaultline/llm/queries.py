@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from vaultline.llm import (decontamination, language, mixing, near_duplicates, nearest, page_text, personal_data, quality,
                            resampling, rules, shards, tokens, whitening)
+from vaultline.llm.running import settled
 from vaultline.llm.tables import held_out, read_table
 
 
@@ -52,11 +53,13 @@ def document_tokens(spark: SparkSession, folder: str, tokenizer: str | None = No
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
-    """Documents that lie in 12 shards by source, moved to 16 shards of nearly equal bytes."""
+    """Documents that lie in 12 shards by source, moved to 16 shards of nearly equal bytes, as they lie there."""
     by_source = shards.shard_by_source(F.col("source"), 12)
-    return shards.reshard(read_table(spark, folder, "documents"), by_source).select(
-        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
-        F.lit(None).cast("int").alias("grown_shard"), "old_shard")
+    docs = read_table(spark, folder, "documents").withColumn("_row", F.monotonically_increasing_id())
+    placed = settled(shards.reshard(docs, by_source, 16, row="_row"))
+    return shards.move_documents(docs, placed, 16, "_row").select(
+        "doc_id", shards.document_bytes("text").alias("size"), F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"),
+        F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"), by_source.alias("old_shard"))
 
 
 def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:

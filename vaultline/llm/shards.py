@@ -8,11 +8,13 @@ shard to which new one; each old shard is then cut at document boundaries accord
 from __future__ import annotations
 
 import math
+import uuid
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vaultline.llm.running import settled, totals_before
+from vaultline.session import COMPRESSION, shared_dir
 
 
 def cheapest_flow(supply: list[int], capacity: list[int], cost: list[list[int]]) -> list[list[int]]:
@@ -67,16 +69,18 @@ def shard_by_source(source: Column, shards: int) -> Column:
 
 
 def reshard(docs: DataFrame, old_shard: Column, shards: int = 16, key: str = "doc_id",
-            text: str = "text") -> DataFrame:
+            text: str = "text", row: str | None = None) -> DataFrame:
     """Place every document in one of ``shards`` shards of nearly equal bytes, moving as few bytes as possible.
 
     ``old_shard`` gives a document's present shard, from 0; shards from ``shards`` on are dissolved. Only one size
     for each old shard reaches the driver. Returns ``key``, size, text_crc32, old_shard, shard and slot, the
-    document's place in its shard. Null texts count one byte; an empty table gives an empty result.
+    document's place in its shard. Null texts count one byte; an empty table gives an empty result. If ``key`` may repeat,
+    ``row`` names a column that tells the rows apart; it is returned too.
     """
+    also = [row] if row else []
     slim = settled(docs.select(F.col(key).alias("key"), document_bytes(text).alias("size"),
                                F.crc32(F.coalesce(F.col(text), F.lit(""))).alias("text_crc32"),
-                               old_shard.cast("int").alias("old_shard")))
+                               old_shard.cast("int").alias("old_shard"), *also))
     sizes = {r[0]: r[1] for r in slim.groupBy("old_shard").agg(F.sum("size")).collect()}
     olds, total = sorted(sizes), sum(sizes.values())
     capacity = [total * (j + 1) // shards - total * j // shards for j in range(shards)]
@@ -94,9 +98,9 @@ def reshard(docs: DataFrame, old_shard: Column, shards: int = 16, key: str = "do
     placed = (totals_before(slim, "old_shard", "key", {"size": "before"})
               # One row for each flow between two shards, whatever the number of documents.
               .join(F.broadcast(plan), "old_shard").where((middle >= F.col("first")) & (middle < F.col("last")))
-              .select("key", "size", "text_crc32", "old_shard", "shard", F.lit(1).alias("one")))
+              .select("key", "size", "text_crc32", "old_shard", "shard", F.lit(1).alias("one"), *also))
     return totals_before(settled(placed), "shard", "key", {"one": "slot"}).select(
-        F.col("key").alias(key), "size", "text_crc32", "old_shard", "shard", F.col("slot").cast("long").alias("slot"))
+        F.col("key").alias(key), "size", "text_crc32", "old_shard", "shard", F.col("slot").cast("long").alias("slot"), *also)
 
 
 def write_changed_shards(docs: DataFrame, placed: DataFrame, folder: str, shards: int,
@@ -111,5 +115,19 @@ def write_changed_shards(docs: DataFrame, placed: DataFrame, folder: str, shards
     places = placed.where(F.col("shard").isin(changed)).select(F.col(key).alias("_key"), "shard", "slot")
     (docs.join(places, docs[key].eqNullSafe(F.col("_key"))).select(*[docs[c] for c in docs.columns], "shard", "slot")
      .repartition("shard", F.shiftright("slot", 17)).sortWithinPartitions("shard", "slot")
-     .write.partitionBy("shard").parquet(folder))
+     .write.option("compression", COMPRESSION).partitionBy("shard").parquet(folder))
     return changed
+
+
+def move_documents(docs: DataFrame, placed: DataFrame, shards: int, row: str) -> DataFrame:
+    """The documents with shard and slot, after the move that ``reshard`` planned in ``placed``.
+
+    Shards that change are written to a new folder in the shared folder and read from there; the others are read where
+    they are. ``row`` must identify a row of both frames.
+    """
+    folder = f"{shared_dir(docs.sparkSession)}/shards-{uuid.uuid4().hex}"
+    changed = write_changed_shards(docs, placed, folder, shards, row)
+    same = docs.join(placed.where(~F.col("shard").isin(changed)).select(row, "shard", "slot"), row)
+    if not changed:
+        return same
+    return docs.sparkSession.read.schema(same.schema).parquet(folder).select(same.columns).union(same)
