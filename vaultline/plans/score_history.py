@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vaultline.functions.columns import RISK_LOW_MIN, RISK_MEDIUM_MIN, percent, ts
+from vaultline.functions.hashing import packed
 from vaultline.plans.model import Vault
 from vaultline.session import run_dir
 from vaultline.sources.store import TableStore, time_part
@@ -40,11 +41,11 @@ def score_series(v: Vault, snapshots: list[str]) -> DataFrame:
         return F.coalesce(F.col(day) <= F.col("due_date"), F.lit(False)).cast("long")
 
     span = [first_at("load_date").alias("low"), first_at("end_date").alias("high")]
-    declared = v.link("taxpayer_declaration").select("taxpayer_hk", "declaration_hk").join(
-        v.sat("declaration").select(F.col("hk").alias("declaration_hk"), "declaration_date", "due_date", "penalty_amount", *span)
+    declared = v.link("taxpayer_declaration").select(*[packed(c).alias(c) for c in ("taxpayer_hk", "declaration_hk")]).join(
+        v.sat("declaration").select(packed("hk").alias("declaration_hk"), "declaration_date", "due_date", "penalty_amount", *span)
         .where("low < high"), "declaration_hk")
-    paid = v.link("declaration_payment").select("declaration_hk", "payment_hk").join(
-        v.sat("payment").select(F.col("hk").alias("payment_hk"), "payment_date", *span).where("low < high")
+    paid = v.link("declaration_payment").select(*[packed(c).alias(c) for c in ("declaration_hk", "payment_hk")]).join(
+        v.sat("payment").select(packed("hk").alias("payment_hk"), "payment_date", *span).where("low < high")
         .withColumnsRenamed({"low": "_low", "high": "_high"}), "payment_hk")
     # A payment counts while its version and one of its declaration are in force together.
     paid = (declared.select("taxpayer_hk", "declaration_hk", "due_date", "low", "high").join(paid, "declaration_hk")
@@ -59,7 +60,7 @@ def score_series(v: Vault, snapshots: list[str]) -> DataFrame:
                              F.struct(F.col("high").alias("at"), F.lit(-1).alias("sign")))).alias("end")
     changes = (declared.unionByName(paid).select("*", ends).groupBy("taxpayer_hk", F.col("end.at").alias("at"))
                .agg(*[F.sum(F.col(c) * F.col("end.sign")).alias(c) for c in _FIGURES]))
-    every = v.hub("taxpayer").select(F.col("hk").alias("taxpayer_hk"), F.col("business_key").alias("tax_id"),
+    every = v.hub("taxpayer").select(packed("hk").alias("taxpayer_hk"), F.col("business_key").alias("tax_id"),
                                      F.explode(F.sequence(F.lit(0), F.lit(len(snapshots) - 1))).alias("at"))
     so_far = Window.partitionBy("taxpayer_hk").orderBy("at")
     known = every.join(changes, ["taxpayer_hk", "at"], "left").select(
