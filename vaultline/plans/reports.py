@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vaultline.functions.columns import percent, trimmed_upper, ts
-from vaultline.functions.hashing import canon, hash_key
+from vaultline.functions.hashing import canon, hash_key, packed
 from vaultline.operators.current import RECORD_KEYS
 from vaultline.plans import business_vault as bv
 from vaultline.plans.model import DEFAULT_SNAPSHOT, Vault
@@ -103,15 +103,15 @@ def revenue_trends_frame(star: Star, snapshot) -> DataFrame:
 
 def revenue_trends_raw_frame(v: Vault, star: Star) -> DataFrame:
     """The same answer walked through the raw vault: current satellites joined over the links."""
-    decl = v.current_sat("declaration").select(F.col("hk").alias("declaration_hk"), "declaration_year",
+    decl = v.current_sat("declaration").select(packed("hk").alias("declaration_hk"), "declaration_year",
                                                "declaration_month", "gross_revenue", "tax_amount")
     owner = star.declaration_taxpayer()
     # A payment counts once, for the declaration that its newest row names.
     newest = star.payment_references().where("declaration_id is not null").select(
-        "payment_hk", hash_key("declaration_id").alias("declaration_hk"))
-    pays = (v.link("declaration_payment").select("declaration_hk", "payment_hk")
+        "payment_hk", packed(hash_key("declaration_id")).alias("declaration_hk"))
+    pays = (v.link("declaration_payment").select(*[packed(c).alias(c) for c in ("declaration_hk", "payment_hk")])
             .join(newest, ["payment_hk", "declaration_hk"])
-            .join(v.current_sat("payment").select(F.col("hk").alias("payment_hk"), "payment_amount"), "payment_hk")
+            .join(v.current_sat("payment").select(packed("hk").alias("payment_hk"), "payment_amount"), "payment_hk")
             .groupBy("declaration_hk").agg(F.sum("payment_amount").alias("_paid")))
     f = decl.join(owner, "declaration_hk", "inner").join(pays, "declaration_hk", "left")
     return f.groupBy("declaration_year", "declaration_month").agg(
