@@ -19,7 +19,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaultline.operators import hubs as hub_ops
-from vaultline.operators import satellites as sat_ops
 from vaultline.plans.increments import absent, merge_versions
 from vaultline.plans.model import DEFAULT_LOAD_TS, SATELLITES
 from vaultline.session import run_dir
