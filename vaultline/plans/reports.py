@@ -31,7 +31,7 @@ def with_share(grouped: DataFrame, count_col: str, whole: DataFrame, whole_col:
 
 def _star(spark: SparkSession, source_dir: str, warehouse: str | None) -> Star:
     """The star stored in ``warehouse``, or one built from the feeds."""
-    return StoredStar(TableStore(spark, warehouse)) if warehouse else Star(Vault(spark, source_dir))
+    return StoredStar(TableStore(spark, warehouse)) if warehouse else Star(Vault(spark, source_dir, keep=True))
 
 
 # -- star-schema dashboards ---------------------------------------------------------------------
@@ -105,17 +105,17 @@ def revenue_trends_raw_frame(v: Vault, star: Star) -> DataFrame:
     """The same answer walked through the raw vault: current satellites joined over the links."""
     decl = v.current_sat("declaration").select(packed("hk").alias("declaration_hk"), "declaration_year",
                                                "declaration_month", "gross_revenue", "tax_amount")
-    owner = star.declaration_taxpayer()
+    owner = star.declaration_taxpayer().withColumnRenamed("declaration_key", "declaration_hk").drop("declaration_id")
     # A payment counts once, for the declaration that its newest row names.
     newest = star.payment_references().where("declaration_id is not null").select(
-        "payment_hk", packed(hash_key("declaration_id")).alias("declaration_hk"))
+        F.col("payment_key").alias("payment_hk"), packed(hash_key("declaration_id")).alias("declaration_hk"))
     pays = (v.link("declaration_payment").select(*[packed(c).alias(c) for c in ("declaration_hk", "payment_hk")])
             .join(newest, ["payment_hk", "declaration_hk"])
             .join(v.current_sat("payment").select(packed("hk").alias("payment_hk"), "payment_amount"), "payment_hk")
             .groupBy("declaration_hk").agg(F.sum("payment_amount").alias("_paid")))
     f = decl.join(owner, "declaration_hk", "inner").join(pays, "declaration_hk", "left")
     return f.groupBy("declaration_year", "declaration_month").agg(
-        F.count(F.lit(1)).alias("declarations"), F.countDistinct("taxpayer_hk").alias("taxpayers"),
+        F.count(F.lit(1)).alias("declarations"), F.countDistinct("tax_id").alias("taxpayers"),
         F.sum("gross_revenue").cast(DEC28).alias("gross_revenue"), F.sum("tax_amount").cast(DEC28).alias("tax_amount"),
         F.coalesce(F.sum("_paid"), F.lit(0)).cast(DEC28).alias("paid"))
 
