@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from tests.conftest import data_dir, normalise
 from vaultline.operators.satellites import SatelliteSpec, build_satellite
+from vaultline.plans.checks import FACT_KEYS, fact_key_checks_frame
 from vaultline.plans.model import Vault
 from vaultline.plans.star import Star
 
@@ -35,3 +36,12 @@ def test_facts_are_the_same_by_source_ids_and_by_hashes(spark):
     for fact in ("fact_monthly_declaration", "fact_payment", "fact_declaration_lifecycle"):
         rows = [normalise(getattr(star, fact)("2024-01-01 00:00:00").collect()) for star in (by_id, by_hash)]
         assert rows[0] and rows[0] == rows[1]
+
+
+def test_key_columns_of_a_fact_are_counted_in_one_pass(spark):
+    facts = {name: spark.range(5).select(*[F.when(F.col("id") > i, F.col("id")).alias(k) for i, k in enumerate(keys)])
+             for name, keys in FACT_KEYS}
+    checks = fact_key_checks_frame(facts)
+    assert checks._jdf.queryExecution().optimizedPlan().toString().count("Range (") == len(FACT_KEYS)
+    assert [(r["key_column"], r["fact_rows"], r["null_keys"]) for r in checks.where("fact = 'fact_payment'").collect()] == [
+        ("taxpayer_sk", 5, 1), ("payment_method_sk", 5, 2), ("status_sk", 5, 3)]

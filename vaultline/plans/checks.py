@@ -97,21 +97,21 @@ FACT_KEYS = (("fact_monthly_declaration", ("taxpayer_sk", "category_sk", "status
 
 
 def fact_key_checks_frame(facts: dict[str, DataFrame]) -> DataFrame:
+    """One row for each key column; all columns of a fact are counted in one pass."""
     rows = []
     for fact, keys in FACT_KEYS:
-        df = facts[fact]
-        agg = df.agg(F.count(F.lit(1)).alias("fact_rows"), *[F.count_if(F.col(k).isNull()).alias(k) for k in keys])
-        for k in keys:
-            empty = F.lit("WARN") if fact == "fact_monthly_snapshot" else F.lit("FAIL")
-            rows.append(agg.select(F.lit(fact).alias("fact"), F.lit(k).alias("key_column"), "fact_rows",
-                                   F.col(k).alias("null_keys"),
-                                   F.when(F.col("fact_rows") == 0, empty).otherwise(F.lit("PASS")).alias("result")))
+        agg = facts[fact].agg(F.count(F.lit(1)).alias("fact_rows"), *[F.count_if(F.col(k).isNull()).alias(k) for k in keys])
+        empty = F.lit("WARN") if fact == "fact_monthly_snapshot" else F.lit("FAIL")
+        each = F.array(*[F.struct(F.lit(k).alias("key_column"), F.col(k).alias("null_keys")) for k in keys])
+        rows.append(agg.select("fact_rows", F.inline(each)).select(
+            F.lit(fact).alias("fact"), "key_column", "fact_rows", "null_keys",
+            F.when(F.col("fact_rows") == 0, empty).otherwise(F.lit("PASS")).alias("result")))
     return _union(rows)
 
 
 def fact_key_checks(spark: SparkSession, source_dir: str, snapshot=DEFAULT_SNAPSHOT) -> DataFrame:
     """Per fact and surrogate-key column: rows, NULL keys and an emptiness verdict."""
-    star = Star(Vault(spark, source_dir))
+    star = Star(Vault(spark, source_dir, keep=True))
     facts = {"fact_monthly_declaration": star.fact_monthly_declaration(snapshot),
              "fact_payment": star.fact_payment(snapshot),
              "fact_monthly_snapshot": star.fact_monthly_snapshot(snapshot),
