@@ -62,16 +62,20 @@ def hub_staging_reconciliation(spark: SparkSession, source_dir: str, load_ts=DEF
 
 
 def satellite_hub_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every hub key has exactly one current satellite version."""
+    """Every hub key has exactly one current satellite version.
+
+    Hub keys and versions lie together by business key as they are built, so they meet without another shuffle.
+    """
     v = Vault(spark, source_dir)
     rows = []
     for hub in ALL_HUBS:
-        h = _hub_frame(v, hub)
-        cur = _sat_frame(v, hub).where(F.col("end_date").isNull())
-        hub_rows = h.agg(F.count(F.lit(1)).alias("hub_rows"))
-        current = cur.agg(F.count(F.lit(1)).alias("current_rows"))
-        lacking = h.join(cur.select("hk"), "hk", "left_anti").agg(F.count(F.lit(1)).alias("keys_without_current"))
-        rows.append(hub_rows.crossJoin(current).crossJoin(lacking).select(
+        versions = v.versions("codes").where(F.col("hub") == hub) if hub in CODE_KINDS else v.versions(hub)
+        current = versions.groupBy(*(["hub"] if hub in CODE_KINDS else []), "business_key").agg(
+            F.count_if(F.col("end_date").isNull()).alias("n"))
+        keys = _hub_frame(v, hub).select("business_key", F.lit(True).alias("in_hub"))
+        rows.append(keys.join(current, "business_key", "full").agg(
+            F.count("in_hub").alias("hub_rows"), F.coalesce(F.sum("n"), F.lit(0)).alias("current_rows"),
+            F.count_if(F.col("in_hub") & (F.coalesce("n", F.lit(0)) == 0)).alias("keys_without_current")).select(
             F.lit(hub).alias("satellite"), "hub_rows", "current_rows", "keys_without_current"))
     out = _union(rows)
     return out.withColumn("result", _verdict((F.col("current_rows") == F.col("hub_rows"))
