@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from tests.conftest import data_dir, normalise
 from vaultline.operators.satellites import SatelliteSpec, build_satellite
+from vaultline.plans import stored_audit
 from vaultline.plans.checks import FACT_KEYS, fact_key_checks_frame
 from vaultline.plans.model import Vault
 from vaultline.plans.star import Star
@@ -45,3 +46,11 @@ def test_key_columns_of_a_fact_are_counted_in_one_pass(spark):
     assert checks._jdf.queryExecution().optimizedPlan().toString().count("Range (") == len(FACT_KEYS)
     assert [(r["key_column"], r["fact_rows"], r["null_keys"]) for r in checks.where("fact = 'fact_payment'").collect()] == [
         ("taxpayer_sk", 5, 1), ("payment_method_sk", 5, 2), ("status_sk", 5, 3)]
+
+
+def test_audits_compare_short_digests(spark):
+    versions = spark.sql("select sha2('a', 256) hk, sha2('b', 256) hash_diff, timestamp'2024-01-01' load_date, timestamp(null) end_date")
+    row = stored_audit.vault_rows({"payment": versions}, {"payment": versions}).where("load_date is not null").first()
+    assert len(row["hk"]) == 16 and isinstance(row["content"], int)
+    other = stored_audit.vault_rows({}, {"payment": versions.withColumn("hash_diff", F.concat(F.substring("hash_diff", 1, 63), F.lit("x")))})
+    assert other.first()["content"] != row["content"]

@@ -19,21 +19,24 @@ COUNTS = ("missing_keys", "surplus_keys", "missing_versions", "surplus_versions"
 
 
 def vault_rows(hubs: dict[str, DataFrame], satellites: dict[str, DataFrame]) -> DataFrame:
-    """All hub keys and satellite versions in one form; ``content`` is null for hub keys."""
+    """All hub keys and satellite versions in one form; ``content`` is null for hub keys.
+
+    Keys are digests of 128 bits and contents of 64, which take a fraction of the hashes' text where rows are compared.
+    """
     def row(entity: str, version: Column, content: Column) -> list[Column]:
-        return [F.lit(entity).alias("entity"), "hk", version.cast("timestamp").alias("load_date"), content.alias("content"),
+        return [F.lit(entity).alias("entity"), F.unhex(F.md5(F.col("hk").cast("binary"))).alias("hk"),
+                version.cast("timestamp").alias("load_date"), content.cast("long").alias("content"),
                 F.pmod(F.xxhash64("hk"), F.lit(BUCKETS)).alias("bucket")]
 
-    held = F.struct("hash_diff", "end_date")
+    held = F.xxhash64("hash_diff", "end_date")
     return reduce(DataFrame.unionByName, [
-        *[rows.select(*row(name, F.lit(None), F.when(F.lit(False), F.struct(F.lit("").alias("hash_diff"), F.lit(None).cast(
-            "timestamp").alias("end_date"))))) for name, rows in hubs.items()],
+        *[rows.select(*row(name, F.lit(None), F.lit(None))) for name, rows in hubs.items()],
         *[rows.select(*row(name, F.col("load_date"), held)) for name, rows in satellites.items()]])
 
 
 def differing_buckets(expected: DataFrame, stored: DataFrame) -> list[tuple[str, int]]:
     """Buckets whose rows aren't the same on both sides, by number, sum and exclusive-or of the rows' hashes."""
-    digest = F.xxhash64("hk", "load_date", "content.hash_diff", "content.end_date")
+    digest = F.xxhash64("hk", "load_date", "content")
 
     def prints(rows: DataFrame, side: int) -> DataFrame:
         return rows.groupBy("entity", "bucket").agg(
@@ -78,7 +81,7 @@ def stored_vault_audit(spark: SparkSession, source_dir: str, warehouse: str | No
     loaded from what had landed by ``loaded_at``, and so tells how far such a vault is behind. An intact vault costs one
     pass over each side; rows are compared only where fingerprints differ.
     """
-    source = Vault(spark, source_dir)
+    source = Vault(spark, source_dir, keep=True)
     store = TableStore(spark, warehouse or run_dir(spark, "stored_vault_audit", source_dir, uuid.uuid4()))
     if warehouse is None:
         landed = Vault(spark, None, sources={
