@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir, normalise
@@ -10,6 +12,7 @@ from vaultline.plans import stored_audit
 from vaultline.plans.checks import FACT_KEYS, fact_key_checks_frame
 from vaultline.plans.model import Vault
 from vaultline.plans.star import Star
+from vaultline.sources.store import TableStore
 
 
 def plan(frame) -> str:
@@ -54,3 +57,12 @@ def test_audits_compare_short_digests(spark):
     assert len(row["hk"]) == 16 and isinstance(row["content"], int)
     other = stored_audit.vault_rows({}, {"payment": versions.withColumn("hash_diff", F.concat(F.substring("hash_diff", 1, 63), F.lit("x")))})
     assert other.first()["content"] != row["content"]
+
+
+def test_few_parts_are_written_without_a_shuffle(spark, scratch_dir):
+    store, rows = TableStore(spark, scratch_dir), spark.range(0, 40, 1, 4)
+    part = F.when(F.col("id") % 4 < 3, "accepted").otherwise("held")
+    assert store.write("judged", rows, part, together=True).count() == 40
+    folder = os.path.join(scratch_dir, store._layers("judged")[0][0], "_part=accepted")
+    assert sum(name.endswith(".parquet") for name in os.listdir(folder)) == 4  # one for each task that held the rows
+    assert store.read("judged", ["held"]).count() == 10

@@ -91,7 +91,7 @@ def gate(store: TableStore, source: dict[str, DataFrame]) -> dict[str, DataFrame
             rows = rows.join(known.select(F.col(key).alias(found)).distinct(), F.col(column) == F.col(found), "left")
             missing |= F.col(column).isNotNull() & F.col(found).isNull()
         judged = rows.select(*columns, staging.reasons([*breaks, ("missing_parent", missing)]).alias("reasons"))
-        store.write(f"gate.{table}", judged, F.when(F.size("reasons") == 0, "accepted").otherwise("held"))
+        store.write(f"gate.{table}", judged, F.when(F.size("reasons") == 0, "accepted").otherwise("held"), together=True)
         accepted[table] = store.read(f"gate.{table}", ["accepted"]).drop("reasons")
         held.append(store.read(f"gate.{table}", ["held"]).select(
             F.lit(table).alias("table_name"), F.col(columns[0] if table != "tax_code" else "code_id").cast("long").alias("record_id"),
