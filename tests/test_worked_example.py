@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from conftest import data_dir
 from vaultline.plans import business_vault, checks, reports, score_history, star
+from vaultline.plans.model import Vault
 from vaultline.sources.schemas import SCHEMAS, SOURCE_TABLES
 from vaultline.sources.store import TableStore
 
@@ -145,3 +146,18 @@ def test_series_of_scores_equals_single_snapshots(spark, scratch_dir):
     for snapshot in snapshots:
         alone = business_vault.compliance_score(spark, data_dir("odd"), snapshot)
         assert rows(stored.where(F.col("snapshot_date") == F.lit(snapshot).cast("timestamp")), *columns) == rows(alone, *columns)
+
+
+def test_kept_satellites_are_read_back_with_the_same_hashes(spark, folder):
+    kept, built = (Vault(spark, folder, keep=keep).sat("declaration") for keep in (True, False))
+    plans = [sat._jdf.queryExecution().executedPlan().toString() for sat in (kept, built)]
+    assert "Exchange" not in plans[0] and "Exchange" in plans[1]
+    found = [rows(sat, "hk", "load_date", "end_date", "hash_diff", "total_amount") for sat in (kept, built)]
+    assert len(found[0]) == 3 and found[0] == found[1]
+
+
+@pytest.mark.parametrize("fact, count", [("fact_monthly_declaration", 3), ("fact_payment", 3), ("fact_declaration_lifecycle", 3)])
+def test_facts_are_the_same_by_source_ids_and_by_hashes(spark, folder, fact, count):
+    frames = [getattr(star.Star(Vault(spark, folder, keep=keep)), fact)("2024-01-01 00:00:00") for keep in (True, False)]
+    found = [rows(frame, *frame.columns) for frame in frames]
+    assert len(found[0]) == count and found[0] == found[1]
