@@ -54,8 +54,9 @@ def place_in_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     Shards that change are written to a new folder in the cluster's checkpoint folder and read from there.
     """
     docs = docs.drop("shard", "slot")
-    placed = settled(shards.reshard(docs, shards.shard_by_source(F.col("source"), 12), SHARDS, ROW))
-    return shards.move_documents(docs, placed, SHARDS, ROW).drop(ROW)
+    by_source = shards.shard_by_source(F.col("source"), 12)
+    placed = settled(shards.reshard(docs, by_source, SHARDS, ROW))
+    return shards.move_documents(docs, placed, SHARDS, ROW, by_source).drop(ROW)
 
 
 STAGES = [("quality", keep_good), ("near_duplicates", drop_near_duplicates),

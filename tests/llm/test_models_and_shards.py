@@ -78,3 +78,24 @@ def test_moved_documents_with_repeated_keys_are_read_from_their_new_shards(spark
     assert {tuple(r) for r in moved.select("row", "shard", "slot").collect()} == {
         tuple(r) for r in placed.select("row", "shard", "slot").collect()}
     assert any("/shards-" in path for path in moved.inputFiles())
+
+
+def test_moved_texts_are_shuffled_once(spark):
+    docs = spark.createDataFrame([(i, "x" * 9, str(i % 2), None) for i in range(60)], DOCS).withColumn(
+        "row", F.monotonically_increasing_id())
+    old = F.col("lang").cast("int")
+    placed = settled(shards.reshard(docs, old, 3, row="row"))
+    moved = shards.move_documents(docs, placed, 3, "row", old)
+    # Every shard changes, so all rows are read from the new files and nothing is left to join.
+    assert "Join" not in moved._jdf.queryExecution().optimizedPlan().toString() and moved.count() == 60
+
+
+def test_shards_that_stay_are_joined_apart_from_those_that_change(spark):
+    sizes = [0] * 10 + [1] * 30 + [2] * 20
+    docs = spark.createDataFrame([(i, "x" * 9, str(shard), None) for i, shard in enumerate(sizes)], DOCS)
+    old = F.col("lang").cast("int")
+    placed = settled(shards.reshard(docs, old, 3))
+    moved = shards.move_documents(docs, placed, 3, "doc_id", old)
+    assert {tuple(r) for r in moved.select("doc_id", "shard", "slot").collect()} == {
+        tuple(r) for r in placed.select("doc_id", "shard", "slot").collect()}
+    assert moved.count() == 60

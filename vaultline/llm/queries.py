@@ -57,7 +57,7 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     by_source = shards.shard_by_source(F.col("source"), 12)
     docs = read_table(spark, folder, "documents").withColumn("_row", F.monotonically_increasing_id())
     placed = settled(shards.reshard(docs, by_source, 16, row="_row"))
-    return shards.move_documents(docs, placed, 16, "_row").select(
+    return shards.move_documents(docs, placed, 16, "_row", by_source).select(
         "doc_id", shards.document_bytes("text").alias("size"), F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"),
         F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"), by_source.alias("old_shard"))
 

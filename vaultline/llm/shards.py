@@ -104,30 +104,37 @@ def reshard(docs: DataFrame, old_shard: Column, shards: int = 16, key: str = "do
 
 
 def write_changed_shards(docs: DataFrame, placed: DataFrame, folder: str, shards: int,
-                         key: str = "doc_id") -> list[int]:
+                         key: str = "doc_id", old_shard: Column | None = None) -> list[int]:
     """Write the new shards that gain or lose a document to ``folder``, one subfolder each; returns their numbers.
 
     ``placed`` is the result of ``reshard`` into ``shards`` shards. The files of all other shards below that number stay
     valid as they are. A returned shard without a subfolder is empty now. ``key`` must identify a row; one may be null.
+    Texts are shuffled once, to meet their places: each task writes a file, in the order of the slots, for every shard that it
+    has documents of. With the ``old_shard`` that ``reshard`` was given, only documents of changing shards are shuffled.
     """
     moves = placed.where("shard != old_shard").select("shard", "old_shard").distinct().collect()
     changed = sorted({r["shard"] for r in moves} | {r["old_shard"] for r in moves if r["old_shard"] < shards})
     places = placed.where(F.col("shard").isin(changed)).select(F.col(key).alias("_key"), "shard", "slot")
+    if old_shard is not None:
+        docs = docs.where(old_shard.isin(changed) | (old_shard >= shards))
     (docs.join(places, docs[key].eqNullSafe(F.col("_key"))).select(*[docs[c] for c in docs.columns], "shard", "slot")
-     .repartition("shard", F.shiftright("slot", 17)).sortWithinPartitions("shard", "slot")
+     .sortWithinPartitions("shard", "slot")
      .write.option("compression", COMPRESSION).partitionBy("shard").parquet(folder))
     return changed
 
 
-def move_documents(docs: DataFrame, placed: DataFrame, shards: int, row: str) -> DataFrame:
+def move_documents(docs: DataFrame, placed: DataFrame, shards: int, row: str, old_shard: Column | None = None) -> DataFrame:
     """The documents with shard and slot, after the move that ``reshard`` planned in ``placed``.
 
     Shards that change are written to a new folder in the shared folder and read from there; the others are read where
-    they are. ``row`` must identify a row of both frames.
+    they are. ``row`` must identify a row of both frames. ``old_shard``, as given to ``reshard``, keeps the documents of
+    changed shards from being shuffled again with those of the others.
     """
     folder = f"{shared_dir(docs.sparkSession)}/shards-{uuid.uuid4().hex}"
-    changed = write_changed_shards(docs, placed, folder, shards, row)
-    same = docs.join(placed.where(~F.col("shard").isin(changed)).select(row, "shard", "slot"), row)
+    changed = write_changed_shards(docs, placed, folder, shards, row, old_shard)
+    rest = docs if old_shard is None else docs.where(~old_shard.isin(changed) & (old_shard < shards))
+    same = rest.join(placed.where(~F.col("shard").isin(changed)).select(row, "shard", "slot"), row)
     if not changed:
         return same
-    return docs.sparkSession.read.schema(same.schema).parquet(folder).select(same.columns).union(same)
+    moved = docs.sparkSession.read.schema(same.schema).parquet(folder).select(same.columns)
+    return moved if len(changed) == shards else moved.union(same)
