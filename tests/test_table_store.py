@@ -41,3 +41,20 @@ def test_failed_write_leaves_the_table_as_it_was(spark, scratch_dir):
     assert store.read("t").count() == 3
     assert store.write("t", store.read("t").where("id > 0")).count() == 2 == store.read("t").count()
     assert store.append("t", spark.range(0)).count() == 2 and store.last_written("t").count() == 0
+
+
+def test_only_replaced_layers_of_the_same_object_are_removed(spark, scratch_dir):
+    def rows(version: int):
+        return spark.range(6).select("id", (F.col("id") % 3).alias("p"), F.lit(version).alias("version"))
+
+    part = F.col("p")
+    TableStore(spark, scratch_dir).write("layers", rows(1), part)
+    store = TableStore(spark, scratch_dir)
+    store.replace_parts("layers", rows(2).where("p < 2"), part, [0, 1])
+    store.replace_parts("layers", rows(3).where("p = 0"), part, [0])
+    store.drop_replaced("layers")
+    assert {tuple(r) for r in store.read("layers").select("p", "version").collect()} == {(0, 3), (1, 2), (2, 1)}
+    assert store._parts_of("layers/v=1-whole") == {"0", "1", "2"} and store._parts_of("layers/v=2-parts") == {"1"}
+    store.write("layers", rows(4))
+    store.drop_replaced("layers")
+    assert store.list_dir("layers") == ["v=1-whole", "v=4-whole"] and store.read("layers").count() == 6

@@ -31,7 +31,7 @@ from vaultline.plans.model import (CODE_KINDS, DEFAULT_BATCH_ID, DEFAULT_LOAD_TS
                                    SATELLITE_TABLES, SATELLITES, Vault)
 from vaultline.plans.star import OFFICER_TRACKED, TAXPAYER_TRACKED, Star
 from vaultline.plans.stored import SATELLITE_NAMES, stored_vault
-from vaultline.session import run_dir, written_once
+from vaultline.session import brief_shuffles, run_dir, written_once
 from vaultline.sources import staging, watermarks
 from vaultline.sources.schemas import ETL_WATERMARK, SOURCE_TABLES
 from vaultline.sources.store import TableStore, time_part
@@ -68,8 +68,8 @@ def merge_versions(store: TableStore, rows: DataFrame, spec: sat_ops.SatelliteSp
     Only the buckets that the rows touch are read and replaced. Returns their versions before (None in a new table) and
     after, and their numbers.
     """
-    states, number = written_once(sat_ops.landed_states(rows, spec)), bucket(hash_key("business_key"))
-    touched = [r[0] for r in states.select(number).distinct().collect()]
+    states, number = sat_ops.landed_states(rows, spec), bucket(hash_key("business_key"))
+    touched = [r[0] for r in sat_ops.landed_keys(rows, spec).select(number).distinct().collect()]
     before = store.read(table, touched) if store.has(table) else None
     if store.has(state):
         states = sat_ops.merge_states(store.read(state, touched), states, spec, number)
@@ -115,6 +115,12 @@ class Increment:
 
     def add_versions(self, name: str) -> tuple[int, int]:
         """Merge the rows into the satellite and, if it has one, the type 2 dimension; counts new and changed versions."""
+        counts = self._merge(name)
+        for table in (f"state.landed.{name}", f"load_sat_{name}"):
+            self.store.drop_replaced(table)
+        return counts
+
+    def _merge(self, name: str) -> tuple[int, int]:
         spec = SATELLITES[name]
         before, versions, touched = merge_versions(self.store, self.vault.sat_source(name), spec, f"state.landed.{name}", f"load_sat_{name}")
         if name in DIMENSIONS:
@@ -231,10 +237,11 @@ def load_increment(store: TableStore, source: Sources, high, load_ts=DEFAULT_LOA
         return False
     log = RunLog(store, _next_batch_id(store), process, "INCREMENTAL")
     try:
-        increment = Increment(store, source, lows, highs, load_ts)
-        increment.run(log)
-        if also:
-            also(increment, log)
+        with brief_shuffles(store.spark):
+            increment = Increment(store, source, lows, highs, load_ts)
+            increment.run(log)
+            if also:
+                also(increment, log)
     except Exception:
         log.close("Failed")
         raise
