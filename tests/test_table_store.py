@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
 from pyspark.sql import functions as F
 
+from vaultline.plans.loads import run_full_load
 from vaultline.sources import store as stores
 from vaultline.sources.store import TableStore
 
@@ -58,3 +60,13 @@ def test_only_replaced_layers_of_the_same_object_are_removed(spark, scratch_dir)
     store.write("layers", rows(4))
     store.drop_replaced("layers")
     assert store.list_dir("layers") == ["v=1-whole", "v=4-whole"] and store.read("layers").count() == 6
+
+
+def test_loads_that_share_a_store_keep_one_copy_of_a_replaced_table(spark, scratch_dir):
+    store, t = TableStore(spark, scratch_dir), dt.datetime(2021, 1, 1)
+    rows = spark.createDataFrame([(1, "TX1", t, t), (2, "TX2", t, t)], "taxpayer_id long, tax_id string, updated_date timestamp, landed_at timestamp")
+    for snapshot in ("2022-01-01 00:00:00", "2023-01-01 00:00:00"):
+        done = run_full_load(spark, None, scratch_dir, snapshot=snapshot, tables={"load_hub_taxpayer"},
+                             sources={"taxpayer": rows}, store=store)
+        assert done.status == "Success"
+    assert [len(store.list_dir(t)) for t in ("stage_full_extract.taxpayer", "load_hub_taxpayer")] == [1, 1]
