@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
 from conftest import data_dir
 from vaultline.plans import gated_load, reports, revenue_cube
 from vaultline.sources.schemas import SCHEMAS, SOURCE_TABLES
-from vaultline.sources.store import TableStore
+from vaultline.sources.store import TableStore, time_part
 from vaultline.sources.tables import Sources
 
 
@@ -66,3 +67,27 @@ def test_gated_load_and_cube(spark, scratch_dir):
     assert sorted(by_month.collect(), key=str) == sorted(trends.collect(), key=str)
     totals = cube.groupBy("grouped_by").agg(*[F.sum(c) for c in ("declarations", "gross_revenue", "tax_amount", "paid")])
     assert totals.count() == 16 and totals.drop("grouped_by").distinct().count() == 1
+
+
+def test_subtotals_shuffle_no_taxpayer_once_per_subset(spark, scratch_dir):
+    store, snapshot = TableStore(spark, os.path.join(scratch_dir, "star")), "2024-01-01 00:00:00"
+    store.write("dim_category", spark.createDataFrame([(1, 10)], "category_sk int, category_id int"))
+    store.write("dim_status", spark.createDataFrame([(1, "FILED"), (2, "PAID")], "status_sk int, status_code string"))
+    store.write("dim_taxpayer", spark.createDataFrame([(1, "A"), (2, "A"), (3, "B")], "taxpayer_sk int, tax_id string"))
+    part = F.lit(time_part(snapshot))
+    store.write("fact_monthly_declaration", spark.createDataFrame(
+        [(1, 2023, 1, 1, 1, 1, Decimal(5), Decimal(1)), (2, 2023, 2, 2, 1, 2, Decimal(7), None), (3, 2023, 2, 3, None, 1, Decimal(9), None)],
+        "declaration_id long, declaration_year int, declaration_month int, taxpayer_sk int, category_sk int, status_sk int, "
+        "gross_revenue decimal(18,2), tax_amount decimal(18,2)"), part)
+    store.write("fact_payment", spark.createDataFrame([(1, Decimal(2)), (1, Decimal(3)), (None, Decimal(4))],
+                                                      "declaration_id long, payment_amount decimal(18,2)"), part)
+    cube = revenue_cube.cube_frame(store, snapshot)
+    rows = {tuple(r)[:5]: tuple(r)[5:] for r in cube.collect()}
+    assert rows["", None, None, None, None] == (3, 2, 21, 1, 5)  # both members of taxpayer A are one taxpayer
+    assert rows["declaration_month", None, 2, None, None] == (2, 2, 16, None, 0)
+    assert rows["category_id", None, None, None, None] == (1, 1, 9, None, 0)
+    assert rows["category_id", None, None, 10, None] == (2, 1, 12, 1, 5)
+    assert rows["declaration_year,status_code", 2023, None, None, "FILED"] == (2, 2, 14, 1, 5)
+    shuffles = [line for line in cube._jdf.queryExecution().executedPlan().toString().splitlines() if "hashpartitioning" in line]
+    assert any("spark_grouping_id" in line for line in shuffles)
+    assert not any("spark_grouping_id" in line and "tax_id" in line for line in shuffles)
